@@ -61,7 +61,8 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
         prev["lon"].alias("prev_lon"),
         prev["event_time"].alias("prev_event_time"),
         prev["rt"].alias("prev_rt"),
-        (F.coalesce(prev[order] == F.lit(STATE_ORDER), F.lit(False))).alias("from_state"),
+        (F.coalesce(prev[order] == F.lit(STATE_ORDER), F.lit(False)) if state is not None
+         else F.lit(False)).alias("from_state"),
         *([F.col("_from_state_row")] if state is not None else []),
     )
     if state is not None:

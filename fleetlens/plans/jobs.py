@@ -8,8 +8,9 @@ produced read back from storage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,45 +77,58 @@ def append_history_once(rows: DataFrame, path: str) -> None:
 
 def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
                   state: DataFrame | None = None, live_base: DataFrame | None = None,
-                  as_of=None, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
+                  as_of=None, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
+                  sinks: tuple[str, ...] = ("rejects", "history", "live")) -> DataFrame:
     """The processing job over a set of topic messages.
 
     Validates each message, quarantines rejects with a reason, derives speed
     (from ``state`` for vehicles seen before) and the fence flag, appends
     history by event date without repeating ids, upserts the live view as of
     ``as_of`` (default: the newest publish time) and saves the speed state.
-    Every output of batch ``batch_id`` replaces only that batch's earlier
-    attempt, so a re-run of the batch leaves the same tables.
+    ``sinks`` names the outputs to write besides the state. Every output of
+    batch ``batch_id`` replaces only that batch's earlier attempt, so a
+    re-run of the batch leaves the same tables.
     Returns the enriched pings (valid pings with speed and flag).
     """
     spark = messages.sparkSession
-    tag = f"batch-{int(batch_id)}"
+    tag = f"batch-{int(batch_id)}-{uuid.uuid4().hex[:8]}"
     classified = stage(classify_pings(decode_pings(messages, keep=("seq", "key", "broker_ts"))),
                        out.staging(f"{tag}-classified"))
-    (reject_rows(classified).withColumn("batch_id", F.lit(int(batch_id)))
-     .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").parquet(out.rejects))
+    if "rejects" in sinks:
+        (reject_rows(classified).withColumn("batch_id", F.lit(int(batch_id)))
+         .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
+         .mode("overwrite").parquet(out.rejects))
     valid = valid_pings(classified)
     single = topic_in_one_chunk(classified, chunk_rows)
     enriched = stage(vehicle_motion(valid, chunk_rows, state=state, single_chunk=single),
                      out.staging(f"{tag}-enriched"))
-    append_history_once(H.history_rows(enriched), out.history)
-    if as_of is None:
-        as_of = enriched.agg(F.max("timestamp_produced")).first()[0]
-    if as_of is not None:
-        new_live = L.live_rows(enriched, as_of, prune=False)
-        base = live_base
-        if base is None:
-            prev = L.latest_snapshot_id(spark, out.live)
-            base = (L.read_snapshot(spark, out.live, prev) if prev is not None and prev < batch_id
-                    else spark.createDataFrame([], schemas.LIVE_VIEW))
-        L.write_snapshot(L.merge_by_key(base, new_live, as_of), out.live, batch_id)
+    if "history" in sinks:
+        append_history_once(H.history_rows(enriched), out.history)
+    if "live" in sinks:
+        if as_of is None:
+            as_of = latest_instant(enriched, "timestamp_produced")
+        if as_of is not None:
+            new_live = L.live_rows(enriched, as_of, prune=False)
+            base = live_base
+            if base is None:
+                prev = L.latest_snapshot_id(spark, out.live, below=batch_id)
+                base = (L.read_snapshot(spark, out.live, prev) if prev is not None
+                        else spark.createDataFrame([], schemas.LIVE_VIEW))
+            L.write_snapshot(L.merge_by_key(base, new_live, as_of), out.live, batch_id)
     (next_state(valid, state).withColumn("batch_id", F.lit(int(batch_id)))
      .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").parquet(out.state))
     return enriched
 
 
+def latest_instant(df: DataFrame, col: str) -> str | None:
+    """The largest value of a timestamp column as UTC text (one scalar to the driver)."""
+    us = df.agg(F.max(F.unix_micros(col))).first()[0]
+    if us is None:
+        return None
+    return (datetime(1970, 1, 1) + timedelta(microseconds=int(us))).isoformat(sep=" ")
+
+
 def read_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """Speed state saved by batch ``batch_id``."""
     return (spark.read.parquet(path).where(F.col("batch_id") == F.lit(int(batch_id)))

@@ -53,15 +53,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool
     return df
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing at ``path`` (a file, folder or glob).
-
-    Files are taken in modification-time order, ``max_files_per_trigger`` at a
-    time when given, so a landing folder replays in the order it was filled.
+def read_stream_table(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = None,
+                      file_glob: str | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` landing in ``folder``.
+
+    Only files matching ``file_glob`` are read (default: ``<name>.parquet``,
+    the layout of one file per table; pass ``*.parquet`` for a landing
+    folder that holds one table). Files are taken in modification-time
+    order, ``max_files_per_trigger`` at a time when given, so a landing
+    folder replays in the order it was filled.
     """
     configure(spark)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
+              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
