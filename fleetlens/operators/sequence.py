@@ -23,9 +23,8 @@ from fleetlens.session import new_location
 
 
 def floor_div(col: Column, n: int) -> Column:
-    """Exact floor division of a long column by a positive integer."""
-    step = F.lit(int(n))
-    return ((col - F.pmod(col, step)) / step).cast("long")
+    """Exact floor division of a long column by a positive integer, over the whole long range."""
+    return F.floor(col.cast("decimal(20,0)") / F.lit(int(n)).cast("decimal(20,0)")).cast("long")
 
 
 def with_previous(df: DataFrame, key: str, order: str, carry: list[str],
