@@ -12,5 +12,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name to its SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to its SQL text: the ``.sql`` files and the topic and feed constants."""
+    from fleetlens.plans.topic_sql import TOPIC_SQL
+    out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out.update(TOPIC_SQL)
+    return out
