@@ -119,15 +119,15 @@ def vehicle_tracks(spark: SparkSession, tables: str, start=None, end=None) -> Da
 
     Rows without a time come after the timed ones.
 
-    Numbering runs per (vehicle, day) and is shifted by the vehicle's count on
-    earlier days, so a vehicle with a large share of rows is split across
+    Numbering runs per (vehicle, hour) and is shifted by the vehicle's count
+    in earlier hours, so a vehicle with a large share of rows is split across
     tasks instead of numbered in one.
     """
     rows = history(spark, tables, start, end).select(
         "vehicle_id", "id", "timestamp", "latitude", "longitude", "speed", "route_id")
     numbered = with_ordinal(rows, ["vehicle_id"],
                             [F.col("timestamp").asc_nulls_last(), F.col("id").asc_nulls_last()],
-                            F.to_date("timestamp"), alias="point_no")
+                            F.floor(F.unix_seconds("timestamp") / F.lit(3600)), alias="point_no")
     return numbered.select("vehicle_id", F.col("point_no").cast("long").alias("point_no"), "id",
                            "timestamp", "latitude", "longitude", "speed", "route_id")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import live as L
 from fleetlens.plans.feed import kept_weather
-from fleetlens.plans.jobs import ProcessOutputs, stage
+from fleetlens.plans.jobs import ProcessOutputs
 from fleetlens.session import new_location
 from fleetlens.sources.tables import read_stream_table
 from fleetlens.streaming import jobs as S
@@ -107,7 +107,7 @@ def stream_live_view(spark: SparkSession, tables: str, as_of=LIVE_AS_OF,
 
 
 def _static_weather(spark: SparkSession, tables: str, root: str) -> DataFrame:
-    return stage(kept_weather(spark, tables), f"{root}/weather")
+    return kept_weather(spark, tables, location=f"{root}/weather")
 
 
 def stream_weather_enrich(spark: SparkSession, tables: str, location: str | None = None,
