@@ -133,3 +133,19 @@ def test_stream_polls_equal_batch(spark, scratch, job):
     run_twice(spark, scratch, "vehicle_responses", "polled_at", start)
     got = spark.read.parquet(f"{scratch}/o").select(*want.columns)
     assert_same_rows(got.collect(), want.collect())
+
+
+@pytest.mark.parametrize("job", ["weather", "producer"])
+def test_stream_weather_and_producer_equal_batch(spark, scratch, job):
+    weather = feed.kept_weather(spark, SCALE, location=f"{scratch}/w")
+    if job == "weather":
+        def start(src):
+            return S.weather_enrich(src, weather, f"{scratch}/o", f"{scratch}/c")
+        want = feed.weather_enrich(spark, SCALE)
+    else:
+        def start(src):
+            return S.feed_to_topic(src, weather, f"{scratch}/o", f"{scratch}/c")
+        want = feed.topic_messages(spark, SCALE)
+    run_twice(spark, scratch, "vehicle_responses", "polled_at", start)
+    got = spark.read.parquet(f"{scratch}/o").select(*want.columns)
+    assert_same_rows(got.collect(), want.collect())
