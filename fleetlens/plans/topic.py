@@ -17,12 +17,14 @@ from fleetlens.sources.tables import read_table
 from fleetlens.sources.topic import decode_pings
 
 
-def messages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "ping_messages")
+def messages(spark: SparkSession, tables: str, for_parsing: bool = False) -> DataFrame:
+    """The topic; spread over all cores first when its messages are about to be parsed."""
+    return read_table(spark, tables, "ping_messages", spread_rows=for_parsing)
 
 
 def classified(spark: SparkSession, tables: str) -> DataFrame:
-    return classify_pings(decode_pings(messages(spark, tables), keep=("seq", "key", "broker_ts")))
+    return classify_pings(decode_pings(messages(spark, tables, for_parsing=True),
+                                       keep=("seq", "key", "broker_ts")))
 
 
 def valid(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +51,7 @@ def previous(spark: SparkSession, tables: str,
 
 def ping_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Every message with its JSON value turned into typed fields; non-objects flagged."""
-    return decode_pings(messages(spark, tables)).select(
+    return decode_pings(messages(spark, tables, for_parsing=True)).select(
         "seq", "key", "is_object", "vid", "tmstmp", "lat", "lon", "rt", "rtdir", "des",
         "prdctdn", "weather_condition", "weather_temperature", "weather_wind_speed",
         "timestamp_produced")
