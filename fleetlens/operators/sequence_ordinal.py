@@ -1,4 +1,4 @@
-"""Row numbers per key in a total order, without putting a hot key in one task.
+"""Row numbers and running totals per key in a total order, without a hot task.
 
 Each key's rows are cut into chunks along the order; rows are numbered
 inside each (key, chunk) and shifted by the number of the key's rows in its
@@ -18,8 +18,19 @@ def with_ordinal(df: DataFrame, key: list[str], order: list[Column], chunk: Colu
     ``chunk`` must never decrease as the order grows, with a null chunk
     after all others. Keys may be empty for one numbering over the whole frame.
     """
-    d = df.withColumn("_chunk", chunk)
-    counts = d.groupBy(*key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    return with_running_total(df, key, order, chunk, F.lit(1), alias)
+
+
+def with_running_total(df: DataFrame, key: list[str], order: list[Column], chunk: Column,
+                       value: Column, alias: str = "running") -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Sums run per (key, chunk) and are shifted by the key's total over its
+    earlier chunks, taken from a small per-(key, chunk) table, so a key with
+    a large share of the rows is summed by many tasks.
+    """
+    d = df.withColumn("_chunk", chunk).withColumn("_v", value.cast("long"))
+    counts = d.groupBy(*key, "_chunk").agg(F.sum("_v").alias("_n"))
     before = Window.partitionBy(*key).orderBy(F.col("_chunk").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(k).alias("_k_" + k) for k in key], F.col("_chunk").alias("_k_chunk"),
@@ -27,6 +38,7 @@ def with_ordinal(df: DataFrame, key: list[str], order: list[Column], chunk: Colu
     cond = [d["_chunk"].eqNullSafe(offsets["_k_chunk"])] + [d[k].eqNullSafe(offsets["_k_" + k])
                                                              for k in key]
     joined = d.join(offsets, cond, "inner").drop("_k_chunk", *["_k_" + k for k in key])
-    w = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    return (joined.withColumn(alias, F.col("_offset") + F.row_number().over(w))
-            .drop("_chunk", "_offset"))
+    w = (Window.partitionBy(*key, "_chunk").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (joined.withColumn(alias, F.col("_offset") + F.sum("_v").over(w))
+            .drop("_chunk", "_offset", "_v"))

@@ -253,3 +253,51 @@ def approx_top_vehicles(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("approx_messages"), F.asc("key")))
         .cast("int").alias("rank"), "key", "approx_messages")
+
+
+def vehicle_reporting_gaps(spark: SparkSession, tables: str,
+                           min_gap_seconds: int = config.WEATHER_REFRESH_SECONDS) -> DataFrame:
+    """Valid pings that follow a silence: more than ``min_gap_seconds`` of event time
+    since the vehicle's previous valid ping. Shows where a vehicle stopped reporting."""
+    df = motion(spark, tables)
+    return (df.where(F.col("dt_s") > F.lit(int(min_gap_seconds)))
+            .select("seq", "vid", "rt", "prev_seq", "prev_event_time", "event_time",
+                    F.col("dt_s").alias("gap_s")))
+
+
+def fence_visits(spark: SparkSession, tables: str,
+                 chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
+    """Each visit of a vehicle to the downtown rectangle, in topic order.
+
+    A visit starts at a ping inside whose previous valid ping was outside (or
+    the vehicle's first ping, if inside) and ends at the first ping outside
+    after it. Visits are numbered per vehicle by a running count of entries,
+    summed per chunk of the topic so a busy vehicle is spread over tasks.
+    Columns: the entry and exit pings, event times, pings inside and the
+    dwell in seconds (null while the vehicle is still inside at the end).
+    """
+    from fleetlens.functions import geofence
+    from fleetlens.operators.sequence import floor_div
+    from fleetlens.operators.sequence_ordinal import with_running_total
+    df = motion(spark, tables, chunk_rows)
+    prev_inside = geofence(F.col("prev_lat"), F.col("prev_lon"))
+    entry = F.col("inside") & (F.col("prev_seq").isNull() | ~prev_inside)
+    numbered = with_running_total(
+        df.select("seq", "vid", "event_time", "inside", "prev_seq",
+                  prev_inside.alias("prev_inside"), entry.alias("entry")),
+        ["vid"], [F.col("seq")], floor_div(F.col("seq"), chunk_rows),
+        F.when(F.col("entry"), 1).otherwise(0), alias="visit_no")
+    inside = (numbered.where(F.col("inside"))
+              .groupBy("vid", "visit_no")
+              .agg(F.min_by(F.struct("seq", "event_time"), "seq").alias("_in"),
+                   F.max_by("event_time", "seq").alias("last_inside_at"),
+                   F.count(F.lit(1)).alias("pings_inside")))
+    exits = (numbered.where(~F.col("inside") & F.col("prev_seq").isNotNull() & F.col("prev_inside"))
+             .select("vid", "visit_no", F.col("seq").alias("exit_seq"),
+                     F.col("event_time").alias("exited_at")))
+    visits = inside.join(exits, ["vid", "visit_no"], "left")
+    return visits.select(
+        "vid", "visit_no", F.col("_in.seq").alias("entry_seq"),
+        F.col("_in.event_time").alias("entered_at"), "last_inside_at", "pings_inside",
+        "exit_seq", "exited_at",
+        (F.unix_seconds("exited_at") - F.unix_seconds("_in.event_time")).alias("dwell_s"))

@@ -352,7 +352,33 @@ FROM gaps
 WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 600
 """
 
+VEHICLE_REPORTING_GAPS_SQL = _with(MOTION_CTE, """
+SELECT seq, vid, rt, prev_seq, prev_event_time, event_time, dt_s AS gap_s FROM motion WHERE dt_s > 600""")
+
+FENCE_VISITS_SQL = _with(MOTION_CTE, """
+, flagged AS (
+  SELECT seq, vid, event_time, inside, prev_seq,
+         coalesce(prev_lat BETWEEN 41.875 AND 41.890 AND prev_lon BETWEEN -87.635 AND -87.615, false) AS prev_inside
+  FROM motion
+), numbered AS (
+  SELECT *, sum(CASE WHEN inside AND (prev_seq IS NULL OR NOT prev_inside) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
+  FROM flagged
+), visits AS (
+  SELECT vid, visit_no, min(seq) AS entry_seq, arg_min(event_time, seq) AS entered_at,
+         arg_max(event_time, seq) AS last_inside_at, count(*) AS pings_inside
+  FROM numbered WHERE inside GROUP BY vid, visit_no
+), exits AS (
+  SELECT vid, visit_no, seq AS exit_seq, event_time AS exited_at
+  FROM numbered WHERE NOT inside AND prev_seq IS NOT NULL AND prev_inside
+)
+SELECT v.vid, v.visit_no, v.entry_seq, v.entered_at, v.last_inside_at, v.pings_inside,
+       e.exit_seq, e.exited_at, date_diff('second', v.entered_at, e.exited_at) AS dwell_s
+FROM visits v LEFT JOIN exits e USING (vid, visit_no)""")
+
 TOPIC_SQL = {
+    "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
+    "fence_visits": FENCE_VISITS_SQL,
     "ping_decode": PING_DECODE_SQL,
     "ping_validate": PING_VALIDATE_SQL,
     "ping_rejects": PING_REJECTS_SQL,

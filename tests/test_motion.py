@@ -135,3 +135,13 @@ def test_resume_from_saved_state(spark):
         assert rows[1].prev_seq is None
         assert not rows[9].from_state and rows[9].speed == 0.0
         assert rows[3].speed == 6.66
+
+
+def test_fence_visits_same_when_split_into_chunks(spark):
+    from fleetlens.plans import topic
+    from conftest import assert_same_rows, tables
+    scale = tables("sf0.001")
+    one = topic.fence_visits(spark, scale).collect()
+    split = topic.fence_visits(spark, scale, chunk_rows=37).collect()
+    assert one
+    assert_same_rows(split, one)
