@@ -271,33 +271,38 @@ def fence_visits(spark: SparkSession, tables: str,
 
     A visit starts at a ping inside whose previous valid ping was outside (or
     the vehicle's first ping, if inside) and ends at the first ping outside
-    after it. Visits are numbered per vehicle by a running count of entries,
-    summed per chunk of the topic so a busy vehicle is spread over tasks.
-    Columns: the entry and exit pings, event times, pings inside and the
-    dwell in seconds (null while the vehicle is still inside at the end).
+    after it. Visits are numbered per vehicle by a running count of entries
+    (summed per chunk of the topic when it spans several, so a busy vehicle
+    is spread over tasks); one aggregate per visit then takes the entry, the
+    last ping inside and the exit. Columns: entry and exit pings, event
+    times, pings inside and the dwell in seconds (null while the vehicle is
+    still inside at the end).
     """
     from fleetlens.functions import geofence
     from fleetlens.operators.sequence import floor_div
     from fleetlens.operators.sequence_ordinal import with_running_total
-    df = motion(spark, tables, chunk_rows)
-    prev_inside = geofence(F.col("prev_lat"), F.col("prev_lon"))
-    entry = F.col("inside") & (F.col("prev_seq").isNull() | ~prev_inside)
+    from fleetlens.session import new_location
+    single = one_chunk(spark, tables, chunk_rows)
+    df = vehicle_motion(valid(spark, tables), chunk_rows, single_chunk=single)
+    prev_inside = F.coalesce(F.col("prev_seq").isNotNull() & geofence(F.col("prev_lat"), F.col("prev_lon")),
+                             F.lit(False))
+    flagged = df.select("seq", "vid", "event_time", "inside", prev_inside.alias("prev_inside"))
+    entry = F.col("inside") & ~F.col("prev_inside")
     numbered = with_running_total(
-        df.select("seq", "vid", "event_time", "inside", "prev_seq",
-                  prev_inside.alias("prev_inside"), entry.alias("entry")),
-        ["vid"], [F.col("seq")], floor_div(F.col("seq"), chunk_rows),
-        F.when(F.col("entry"), 1).otherwise(0), alias="visit_no")
-    inside = (numbered.where(F.col("inside"))
+        flagged, ["vid"], [F.col("seq")], floor_div(F.col("seq"), chunk_rows),
+        F.when(entry, 1).otherwise(0), alias="visit_no", single_chunk=single,
+        stage_at=None if single else new_location(spark, "fence-visits"))
+    inside_seq = F.when(F.col("inside"), F.col("seq"))
+    exit_seq = F.when(~F.col("inside") & F.col("prev_inside"), F.col("seq"))
+    visits = (numbered.where(F.col("visit_no") > 0)
               .groupBy("vid", "visit_no")
-              .agg(F.min_by(F.struct("seq", "event_time"), "seq").alias("_in"),
-                   F.max_by("event_time", "seq").alias("last_inside_at"),
-                   F.count(F.lit(1)).alias("pings_inside")))
-    exits = (numbered.where(~F.col("inside") & F.col("prev_seq").isNotNull() & F.col("prev_inside"))
-             .select("vid", "visit_no", F.col("seq").alias("exit_seq"),
-                     F.col("event_time").alias("exited_at")))
-    visits = inside.join(exits, ["vid", "visit_no"], "left")
+              .agg(F.min_by(F.struct("seq", "event_time"), inside_seq).alias("_in"),
+                   F.max_by("event_time", inside_seq).alias("last_inside_at"),
+                   F.count(inside_seq).alias("pings_inside"),
+                   F.min_by(F.struct("seq", "event_time"), exit_seq).alias("_out")))
     return visits.select(
-        "vid", "visit_no", F.col("_in.seq").alias("entry_seq"),
-        F.col("_in.event_time").alias("entered_at"), "last_inside_at", "pings_inside",
-        "exit_seq", "exited_at",
-        (F.unix_seconds("exited_at") - F.unix_seconds("_in.event_time")).alias("dwell_s"))
+        "vid", F.col("visit_no").cast("long").alias("visit_no"),
+        F.col("_in.seq").alias("entry_seq"), F.col("_in.event_time").alias("entered_at"),
+        "last_inside_at", "pings_inside",
+        F.col("_out.seq").alias("exit_seq"), F.col("_out.event_time").alias("exited_at"),
+        (F.unix_seconds("_out.event_time") - F.unix_seconds("_in.event_time")).alias("dwell_s"))

@@ -185,17 +185,13 @@ def vehicle_speed(messages: DataFrame, output: str, checkpoint: str,
     def chain(key, batches, state):
         import pandas as pd
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        if state.exists:
-            s_seq, s_lat, s_lon, s_et = state.get
-            head = pd.DataFrame({"seq": [s_seq], "lat": [s_lat], "lon": [s_lon], "_et": [s_et]})
-        else:
-            head = pd.DataFrame({"seq": [None], "lat": [None], "lon": [None], "_et": [None]})
-        chain_df = pd.concat([head, pdf[["seq", "lat", "lon", "_et"]]], ignore_index=True)
-        out = pdf.reset_index(drop=True).copy()
-        out["prev_seq"] = pd.array(chain_df["seq"].iloc[:-1].tolist(), dtype="Int64")
-        out["prev_lat"] = pd.array(chain_df["lat"].iloc[:-1].tolist(), dtype="Float64")
-        out["prev_lon"] = pd.array(chain_df["lon"].iloc[:-1].tolist(), dtype="Float64")
-        out["_prev_et"] = pd.array(chain_df["_et"].iloc[:-1].tolist(), dtype="Int64")
+        pdf = pdf.reset_index(drop=True)
+        head = tuple(state.get) if state.exists else (None, None, None, None)
+        out = pdf.copy()
+        out["prev_seq"] = pd.array([head[0], *pdf["seq"].tolist()[:-1]], dtype="Int64")
+        out["prev_lat"] = pd.array([head[1], *pdf["lat"].tolist()[:-1]], dtype="Float64")
+        out["prev_lon"] = pd.array([head[2], *pdf["lon"].tolist()[:-1]], dtype="Float64")
+        out["_prev_et"] = pd.array([head[3], *pdf["_et"].tolist()[:-1]], dtype="Int64")
         last = pdf.iloc[-1]
         state.update((int(last["seq"]), float(last["lat"]), float(last["lon"]), int(last["_et"])))
         yield out[["seq", "vid", "rt", "lat", "lon", "_et", "prev_seq", "prev_lat", "prev_lon",
