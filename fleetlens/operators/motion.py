@@ -39,8 +39,8 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
     ping becomes the previous fix of the next one. With ``state`` (rows of
     ``vid, lat, lon, epoch_s``), a vehicle's first ping is measured from its
     saved fix, as a restarted job continues where the last run stopped.
-    ``single_chunk`` declares that all topic positions fall in one chunk of
-    ``chunk_rows`` (see ``topic_in_one_chunk``), which allows a one-pass plan.
+    ``single_chunk`` declares that no vehicle has more than ``chunk_rows``
+    pings (see ``one_pass_is_bounded``), which allows a one-pass plan.
     """
     df = valid
     if state is not None:
@@ -70,14 +70,17 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
     return out
 
 
-def topic_in_one_chunk(messages: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
-                       order: str = "seq") -> bool:
-    """True when every topic position falls in the same chunk of ``chunk_rows``.
+def one_pass_is_bounded(messages: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
+                        key: str = "key") -> bool:
+    """True when no message key carries more than ``chunk_rows`` messages.
 
-    Reads only the position column; one scalar pair reaches the driver.
+    The topic is keyed by vehicle, so this bounds the rows one vehicle puts
+    into a single task when the previous fix is a plain window per vehicle.
+    Only the key column is read; counts combine map-side and one scalar
+    reaches the driver.
     """
-    lo, hi = messages.agg(F.min(order), F.max(order)).first()
-    return lo is None or lo // chunk_rows == hi // chunk_rows
+    top = messages.groupBy(key).count().agg(F.max("count")).first()[0]
+    return top is None or top <= chunk_rows
 
 
 def speed_columns(lat: str = "lat", lon: str = "lon", ts: str = "event_time") -> list[Column]:

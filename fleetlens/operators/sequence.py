@@ -8,8 +8,8 @@ bounded number of rows). The lag runs per (key, chunk), and the first row of
 a chunk takes the last row of the key's previous non-empty chunk, found from
 a per-(key, chunk) aggregate that is small.
 
-When the whole input falls in one chunk, the carry step is skipped and the
-plan is a single shuffle and window. Otherwise the keyed input is written
+When no key has more rows than one task should hold, the carry step is
+skipped and the plan is a single shuffle and window. Otherwise the keyed input is written
 once to a table under the shared folder and both branches read that table,
 so the upstream work (decoding, validation) runs once.
 """
@@ -33,8 +33,8 @@ def with_previous(df: DataFrame, key: str, order: str, carry: list[str],
 
     The previous row is the row of the same ``key`` with the largest smaller
     ``order``; the struct is null for a key's first row. ``order`` must be
-    unique within a key. Pass ``single_chunk=True`` only when every row's
-    ``chunk`` is known to be the same.
+    unique within a key. Pass ``single_chunk=True`` only when no key has
+    more rows than one task should hold; the plan is then one window.
     """
     row = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in carry])
     if single_chunk:

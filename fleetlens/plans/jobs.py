@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens import config, schemas
 from fleetlens.operators import history as H
 from fleetlens.operators import live as L
-from fleetlens.operators.motion import next_state, topic_in_one_chunk, vehicle_motion
+from fleetlens.operators.motion import next_state, one_pass_is_bounded, vehicle_motion
 from fleetlens.operators.validate import classify_pings, reject_rows, valid_pings
 from fleetlens.session import new_location
 from fleetlens.sources.tables import read_table
@@ -99,7 +99,7 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
          .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").parquet(out.rejects))
     valid = valid_pings(classified)
-    single = topic_in_one_chunk(classified, chunk_rows)
+    single = one_pass_is_bounded(classified, chunk_rows)
     enriched = stage(vehicle_motion(valid, chunk_rows, state=state, single_chunk=single),
                      out.staging(f"{tag}-enriched"))
     if "history" in sinks:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import config
 from fleetlens.functions import epoch_floor, point_geometry, point_geometry_coordinates
-from fleetlens.operators.motion import topic_in_one_chunk, vehicle_motion, with_previous_fix
+from fleetlens.operators.motion import one_pass_is_bounded, vehicle_motion, with_previous_fix
 from fleetlens.operators.validate import VALID_COLUMNS, classify_pings, reject_rows, valid_pings
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.topic import decode_pings
@@ -33,8 +33,9 @@ def valid(spark: SparkSession, tables: str) -> DataFrame:
 
 def one_chunk(spark: SparkSession, tables: str,
               chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> bool:
-    return topic_in_one_chunk(read_table(spark, tables, "ping_messages", spread_rows=False),
-                              chunk_rows)
+    """Whether every vehicle's pings fit one task, so the previous fix needs one pass."""
+    return one_pass_is_bounded(read_table(spark, tables, "ping_messages", spread_rows=False),
+                               chunk_rows)
 
 
 def motion(spark: SparkSession, tables: str,
