@@ -86,6 +86,18 @@ def write_by_date(history: DataFrame, path: str, mode: str = "append") -> None:
     writer.mode(mode).parquet(path)
 
 
+def write_batch(history: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's history rows under (event date, batch), replacing an earlier attempt.
+
+    A re-run of the same batch overwrites exactly the partitions its first
+    attempt wrote, so every id is stored once without reading the table.
+    Readers of the table see ``batch_id`` as an extra partition column.
+    """
+    df = history if "event_date" in history.columns else with_event_date(history)
+    (df.withColumn("batch_id", F.lit(int(batch_id))).write.partitionBy("event_date", "batch_id")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+
+
 def read_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Read a date-partitioned history table with its declared schema."""
     return spark.read.schema(schemas.BUS_HISTORY_BY_DATE).parquet(path)

@@ -82,9 +82,11 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
     """The processing job over a set of topic messages.
 
     Validates each message, quarantines rejects with a reason, derives speed
-    (from ``state`` for vehicles seen before) and the fence flag, appends
-    history by event date without repeating ids, upserts the live view as of
-    ``as_of`` (default: the newest publish time) and saves the speed state.
+    (from ``state`` for vehicles seen before; only the batch's vehicles are
+    taken from it) and the fence flag, stores history by event date and
+    batch, upserts the live view as of
+    ``as_of`` (default: the newest publish time) and saves the new fixes of
+    the batch's vehicles as a state delta.
     ``sinks`` names the outputs to write besides the state. Every output of
     batch ``batch_id`` replaces only that batch's earlier attempt, so a
     re-run of the batch leaves the same tables.
@@ -99,11 +101,13 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
          .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").parquet(out.rejects))
     valid = valid_pings(classified)
+    if state is not None:
+        state = state.join(valid.select("vid").distinct(), "vid", "left_semi")
     single = one_pass_is_bounded(classified, chunk_rows)
     enriched = stage(vehicle_motion(valid, chunk_rows, state=state, single_chunk=single),
                      out.staging(f"{tag}-enriched"))
     if "history" in sinks:
-        append_history_once(H.history_rows(enriched), out.history)
+        H.write_batch(H.history_rows(enriched), out.history, batch_id)
     if "live" in sinks:
         if as_of is None:
             as_of = latest_instant(enriched, "timestamp_produced")
@@ -115,12 +119,52 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
                 base = (L.read_snapshot(spark, out.live, prev) if prev is not None
                         else spark.createDataFrame([], schemas.LIVE_VIEW))
             L.write_snapshot(L.merge_by_key(base, new_live, as_of), out.live, batch_id)
-    (next_state(valid, state).withColumn("batch_id", F.lit(int(batch_id)))
-     .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").parquet(out.state))
+    write_state(next_state(valid, state), out.state, batch_id, "delta")
     return enriched
 
 
+def write_state(rows: DataFrame, path: str, batch_id: int, kind: str) -> None:
+    """Store per-vehicle state for batch ``batch_id``: a ``delta`` (vehicles the batch
+    saw) or a ``full`` snapshot; a re-run of the batch replaces its own rows."""
+    (rows.select(*[f.name for f in schemas.SPEED_STATE.fields])
+     .withColumn("batch_id", F.lit(int(batch_id))).withColumn("kind", F.lit(kind))
+     .write.partitionBy("batch_id", "kind").option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").parquet(path))
+
+
+def read_state(spark: SparkSession, path: str, below: int) -> DataFrame | None:
+    """Per-vehicle state as it stood before batch ``below``.
+
+    The newest full snapshot older than ``below`` plus the deltas written
+    after it, the newest batch winning per vehicle. Only those partitions
+    are read; None when nothing was stored.
+    """
+    try:
+        stored = spark.read.parquet(path).where(F.col("batch_id") < F.lit(int(below)))
+        full = stored.where(F.col("kind") == "full").agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return None
+    if full is not None:
+        stored = stored.where(((F.col("kind") == "full") & (F.col("batch_id") == F.lit(int(full))))
+                              | ((F.col("kind") == "delta") & (F.col("batch_id") > F.lit(int(full)))))
+    else:
+        stored = stored.where(F.col("kind") == "delta")
+    cols = [f.name for f in schemas.SPEED_STATE.fields if f.name != "vid"]
+    latest = (stored.groupBy("vid")
+              .agg(F.max_by(F.struct(*cols), "batch_id").alias("_s"))
+              .select("vid", *[F.col("_s")[c].alias(c) for c in cols]))
+    return latest.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SPEED_STATE.fields])
+
+
+def compact_state(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Fold the deltas up to ``batch_id`` into a full snapshot stored at ``batch_id``."""
+    merged = read_state(spark, path, batch_id + 1)
+    if merged is not None:
+        staged = f"{path}-compaction/{int(batch_id)}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(staged)
+        write_state(spark.read.parquet(staged), path, batch_id, "full")
+
+
 def latest_instant(df: DataFrame, col: str) -> str | None:
     """The largest value of a timestamp column as UTC text (one scalar to the driver)."""
     us = df.agg(F.max(F.unix_micros(col))).first()[0]
@@ -129,12 +173,6 @@ def latest_instant(df: DataFrame, col: str) -> str | None:
     return (datetime(1970, 1, 1) + timedelta(microseconds=int(us))).isoformat(sep=" ")
 
 
-def read_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Speed state saved by batch ``batch_id``."""
-    return (spark.read.parquet(path).where(F.col("batch_id") == F.lit(int(batch_id)))
-            .select(*[F.col(f.name).cast(f.dataType) for f in schemas.SPEED_STATE.fields]))
-
-
 def process_ping_topic(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Run the processing job over the whole topic; return the history rows written."""
     out = ProcessOutputs(location or new_location(spark, "process-topic"))

@@ -249,38 +249,33 @@ def _replace_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 def process_topic(messages: DataFrame, root: str, checkpoint: str, trigger: Trigger = Trigger(),
                   chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
-                  sinks: tuple[str, ...] = ("rejects", "history", "live")) -> StreamingQuery:
+                  sinks: tuple[str, ...] = ("rejects", "history", "live"),
+                  compact_every: int = 20) -> StreamingQuery:
     """The processing job as a stream: each micro-batch runs the batch job.
 
-    One read of the topic per batch feeds every sink: rejects, history
-    (appended by event date, ids never twice), the live view snapshot and
-    the per-vehicle speed state, which carries to the next batch. A batch
-    re-run after a failure replaces its own outputs and skips history ids
-    already stored.
+    One read of the topic per batch feeds every sink: rejects, history (by
+    event date and batch), the live view snapshot and the per-vehicle speed
+    state. A batch reads the stored state of just the vehicles it contains,
+    writes their new fixes as a delta, and every ``compact_every`` batches
+    the deltas are folded into a full snapshot, so no batch rewrites the
+    whole fleet's state. A batch re-run after a failure replaces its own
+    outputs.
     """
-    from fleetlens.plans.jobs import ProcessOutputs, process_topic as run_batch, read_state
+    from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state
+    from fleetlens.plans.jobs import process_topic as run_batch
 
     out = ProcessOutputs(root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _latest_below(spark, out.state, batch_id)
-        state = read_state(spark, out.state, prev) if prev is not None else None
+        state = read_state(spark, out.state, batch_id)
         run_batch(batch, out, batch_id=batch_id, state=state, chunk_rows=chunk_rows, sinks=sinks)
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            compact_state(spark, out.state, batch_id)
 
     return _batch_sink(messages, checkpoint, trigger, write)
 
 
-def _latest_below(spark: SparkSession, table: str, batch_id: int) -> int | None:
-    """The newest batch number stored in ``table`` that is older than ``batch_id``."""
-    try:
-        row = (spark.read.parquet(table).where(F.col("batch_id") < F.lit(int(batch_id)))
-               .agg(F.max("batch_id")).first())
-    except Exception:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
-
-
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """History rows written by ``process_topic``."""
     return H.read_by_date(spark, f"{root}/history").select(*schemas.HISTORY_COLUMNS)

@@ -77,10 +77,12 @@ def test_stream_vehicle_speed_equals_batch(spark, scratch):
     assert_same_rows(got.collect(), topic.vehicle_speed(spark, SCALE).collect())
 
 
-def test_stream_processing_job_equals_batch(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_stream_processing_job_equals_batch(spark, scratch, compact_every):
     root = f"{scratch}/proc"
     run_twice(spark, scratch, "ping_messages", "seq",
-              lambda src: S.process_topic(src, root, f"{scratch}/ckpt", chunk_rows=50))
+              lambda src: S.process_topic(src, root, f"{scratch}/ckpt", chunk_rows=50,
+                                          compact_every=compact_every))
     got = S.read_history(spark, root)
     assert_same_rows(got.collect(), topic_history_rows(spark))
     ids = got.groupBy("id").count().where("count > 1").count()
