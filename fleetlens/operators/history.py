@@ -45,6 +45,18 @@ def history_rows(motion: DataFrame) -> DataFrame:
     return motion.where(~F.col("too_long")).select(*history_projection(motion))
 
 
+def narrowed(history: DataFrame) -> DataFrame:
+    """History rows with position, speed and temperature passed through 32-bit floats.
+
+    The original sink declared those four values as single-precision before
+    storing them in double columns (41.89 is stored as 41.88999938964844).
+    Only for callers who must reproduce such stored values exactly.
+    """
+    cols = ("latitude", "longitude", "speed", "temperature")
+    return history.select(*[F.col(c).cast("float").cast("double").alias(c) if c in cols else F.col(c)
+                            for c in history.columns])
+
+
 def conformed_rows(motion: DataFrame) -> DataFrame:
     """All valid pings projected into history columns; ``ok`` false where limits are broken."""
     return motion.select(*history_projection(motion), (~F.col("too_long")).alias("ok"))
