@@ -31,11 +31,21 @@ def valid(spark: SparkSession, tables: str) -> DataFrame:
     return valid_pings(classified(spark, tables))
 
 
+_BOUNDED: dict[tuple, bool] = {}
+
+
 def one_chunk(spark: SparkSession, tables: str,
               chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> bool:
-    """Whether every vehicle's pings fit one task, so the previous fix needs one pass."""
-    return one_pass_is_bounded(read_table(spark, tables, "ping_messages", spread_rows=False),
-                               chunk_rows)
+    """Whether every vehicle's pings fit one task, so the previous fix needs one pass.
+
+    Landed files are never rewritten, so the answer is kept per set of input
+    files for the life of the application.
+    """
+    msgs = read_table(spark, tables, "ping_messages", spread_rows=False)
+    key = (spark.sparkContext.applicationId, tuple(sorted(msgs.inputFiles())), int(chunk_rows))
+    if key not in _BOUNDED:
+        _BOUNDED[key] = one_pass_is_bounded(msgs, chunk_rows)
+    return _BOUNDED[key]
 
 
 def motion(spark: SparkSession, tables: str,
