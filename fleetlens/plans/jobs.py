@@ -20,6 +20,7 @@ from fleetlens.operators import history as H
 from fleetlens.operators import live as L
 from fleetlens.operators.motion import next_state, one_pass_is_bounded, vehicle_motion
 from fleetlens.operators.validate import classify_pings, reject_rows, valid_pings
+from fleetlens.plans.topic import motion, one_chunk, valid
 from fleetlens.session import new_location
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.topic import decode_pings
@@ -182,12 +183,10 @@ def process_ping_topic(spark: SparkSession, tables: str, location: str | None =
 
 def history_rows_conform(spark: SparkSession, tables: str) -> DataFrame:
     """Valid pings projected into the history columns, ``ok`` false where limits break."""
-    from fleetlens.plans.topic import motion
     return H.conformed_rows(motion(spark, tables))
 
 
 def topic_history(spark: SparkSession, tables: str) -> DataFrame:
-    from fleetlens.plans.topic import motion
     return H.history_rows(motion(spark, tables))
 
 
@@ -267,7 +266,6 @@ def history_backfill_dates(spark: SparkSession, tables: str, dates: list | None
 def resume_speed_after_stop(spark: SparkSession, tables: str, location: str | None = None,
                             chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
     """Topic speeds continuing from the saved per-vehicle state; the new state is saved."""
-    from fleetlens.plans.topic import one_chunk, valid
     state = read_table(spark, tables, "speed_state")
     v = valid(spark, tables)
     path = location or new_location(spark, "speed-state")

@@ -6,13 +6,19 @@ returns a lazy DataFrame over the whole topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens import config
-from fleetlens.functions import epoch_floor, point_geometry, point_geometry_coordinates
-from fleetlens.operators.motion import one_pass_is_bounded, vehicle_motion, with_previous_fix
+from fleetlens.functions import (epoch_floor, geofence, planar_distance_m, point_geometry,
+                                 point_geometry_coordinates)
+from fleetlens.operators.history import history_rows
+from fleetlens.operators.motion import (latest_fixes, one_pass_is_bounded, vehicle_motion,
+                                        with_previous_fix)
+from fleetlens.operators.sequence import floor_div
+from fleetlens.operators.sequence_ordinal import with_running_total
 from fleetlens.operators.validate import VALID_COLUMNS, classify_pings, reject_rows, valid_pings
+from fleetlens.session import new_location
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.topic import decode_pings
 
@@ -104,7 +110,6 @@ def vehicle_speed(spark: SparkSession, tables: str) -> DataFrame:
 
 def geofence_flag(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid ping flagged when inside the downtown rectangle; nothing is filtered."""
-    from fleetlens.functions import geofence
     return valid(spark, tables).select(
         "seq", "vid", "lat", "lon", geofence(F.col("lat"), F.col("lon")).alias("inside"))
 
@@ -119,7 +124,6 @@ def point_geometry_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_per_vehicle(spark: SparkSession, tables: str) -> DataFrame:
     """The last valid ping to arrive per vehicle, even if its event time is older."""
-    from fleetlens.operators.motion import latest_fixes
     m = motion(spark, tables).select("seq", "vid", "rt", "des", "tmstmp", "event_time", "speed",
                                      "inside", "timestamp_produced")
     return latest_fixes(m).select("vid", "seq", "rt", "des", "tmstmp", "event_time", "speed",
@@ -135,7 +139,6 @@ def vehicle_route_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def geofence_entries(spark: SparkSession, tables: str) -> DataFrame:
     """Pings inside the rectangle whose previous valid ping was outside it."""
-    from fleetlens.functions import geofence
     df = motion(spark, tables)
     prev_inside = geofence(F.col("prev_lat"), F.col("prev_lon"))
     return (df.where(F.col("inside") & F.col("prev_seq").isNotNull() & ~prev_inside)
@@ -167,7 +170,6 @@ def speed_outliers(spark: SparkSession, tables: str, max_kmh: float = 120.0) ->
 
 def vehicle_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per vehicle and UTC day: pings, distance covered, top and mean speed, time span."""
-    from fleetlens.functions import planar_distance_m
     df = motion(spark, tables)
     dist = F.when(F.col("prev_seq").isNotNull(),
                   planar_distance_m(F.col("lat"), F.col("lon"), F.col("prev_lat"), F.col("prev_lon")))
@@ -220,7 +222,6 @@ def summarize_rejects(rejects_with_ts: DataFrame, per_hour: DataFrame) -> DataFr
 
 def route_speed_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Mean ping speed per five-minute bucket and route, straight from the topic."""
-    from fleetlens.operators.history import history_rows
     rows = history_rows(motion(spark, tables))
     return (rows.groupBy(epoch_floor(F.col("timestamp"), config.BUCKET_SECONDS).alias("time"),
                          "route_id")
@@ -257,7 +258,6 @@ def approx_top_vehicles(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     partition, and the top ``k`` are kept per partition before the final
     pick, so memory stays bounded by the number of distinct keys per task.
     """
-    from pyspark.sql import Window
     counts = (messages(spark, tables).groupBy("key")
               .agg(F.count(F.lit(1)).cast("double").alias("approx_messages")))
     top = counts.orderBy(F.desc("approx_messages"), F.asc("key")).limit(int(k))
@@ -289,10 +289,6 @@ def fence_visits(spark: SparkSession, tables: str,
     times, pings inside and the dwell in seconds (null while the vehicle is
     still inside at the end).
     """
-    from fleetlens.functions import geofence
-    from fleetlens.operators.sequence import floor_div
-    from fleetlens.operators.sequence_ordinal import with_running_total
-    from fleetlens.session import new_location
     single = one_chunk(spark, tables, chunk_rows)
     df = vehicle_motion(valid(spark, tables), chunk_rows, single_chunk=single)
     prev_inside = F.coalesce(F.col("prev_seq").isNotNull() & geofence(F.col("prev_lat"), F.col("prev_lon")),
