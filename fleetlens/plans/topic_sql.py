@@ -376,7 +376,37 @@ SELECT v.vid, v.visit_no, v.entry_seq, v.entered_at, v.last_inside_at, v.pings_i
        e.exit_seq, e.exited_at, date_diff('second', v.entered_at, e.exited_at) AS dwell_s
 FROM visits v LEFT JOIN exits e USING (vid, visit_no)""")
 
+RESUME_SPEED_AFTER_STOP_SQL = _with(CLASSIFIED_PINGS_CTE, """
+, fixes AS (
+  SELECT seq, vid, lat, lon, event_time, false AS is_state FROM valid
+  UNION ALL
+  SELECT -9223372036854775808 AS seq, vid, lat, lon,
+         make_timestamp(epoch_s * 1000000) AS event_time, true AS is_state
+  FROM speed_state
+), chained AS (
+  SELECT *, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon,
+         lag(event_time) OVER w AS prev_event_time, lag(is_state) OVER w AS prev_is_state
+  FROM fixes WINDOW w AS (PARTITION BY vid ORDER BY seq)
+), raw AS (
+  SELECT *, date_diff('second', prev_event_time, event_time) AS dt_s,
+         sqrt(((lat - prev_lat) * 111000.0) * ((lat - prev_lat) * 111000.0)
+              + ((lon - prev_lon) * 85000.0) * ((lon - prev_lon) * 85000.0))
+           / date_diff('second', prev_event_time, event_time)::DOUBLE * 3.6 AS v
+  FROM chained
+), split AS (
+  SELECT *, v * 100.0 AS p, v * 134217729.0 - (v * 134217729.0 - v) AS hi FROM raw
+)
+SELECT seq, vid,
+       CASE WHEN dt_s > 0 THEN
+         (CASE WHEN p - floor(p) = 0.5 AND ((hi * 100.0 - p) + (v - hi) * 100.0) > 0 THEN floor(p) + 1
+               WHEN p - floor(p) = 0.5 AND ((hi * 100.0 - p) + (v - hi) * 100.0) < 0 THEN floor(p)
+               ELSE round_even(p, 0) END) / 100.0
+       ELSE 0.0 END AS speed,
+       coalesce(prev_is_state, false) AS from_state
+FROM split WHERE NOT is_state""")
+
 TOPIC_SQL = {
+    "resume_speed_after_stop": RESUME_SPEED_AFTER_STOP_SQL,
     "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
     "fence_visits": FENCE_VISITS_SQL,
     "ping_decode": PING_DECODE_SQL,
