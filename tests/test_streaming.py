@@ -40,11 +40,11 @@ def land(df, folder, order_col, parts):
     return paths
 
 
-def staged_source(spark, scratch, name, order_col, parts=4):
+def staged_source(spark, scratch, name, order_col, parts=4, scale=SCALE):
     """Land a table in parts; return (landing folder, paths) with only the first half visible."""
     landing = f"{scratch}/landing-{name}"
     hidden = f"{scratch}/hidden-{name}"
-    paths = land(read_table(spark, SCALE, name, spread_rows=False), hidden, order_col, parts)
+    paths = land(read_table(spark, scale, name, spread_rows=False), hidden, order_col, parts)
     os.makedirs(landing, exist_ok=True)
     return landing, paths
 
@@ -58,9 +58,9 @@ def reveal(paths, landing, upto):
             time.sleep(0.05)
 
 
-def run_twice(spark, scratch, name, order_col, start_job):
+def run_twice(spark, scratch, name, order_col, start_job, scale=SCALE):
     """Run a stream over the first half of the files, stop, land the rest, restart."""
-    landing, paths = staged_source(spark, scratch, name, order_col)
+    landing, paths = staged_source(spark, scratch, name, order_col, scale=scale)
     for upto in (len(paths) // 2, len(paths)):
         reveal(paths, landing, upto)
         src = read_stream_table(spark, landing, name, max_files_per_trigger=1, file_glob="*.parquet")
@@ -151,3 +151,19 @@ def test_stream_weather_and_producer_equal_batch(spark, scratch, job):
     run_twice(spark, scratch, "vehicle_responses", "polled_at", start)
     got = spark.read.parquet(f"{scratch}/o").select(*want.columns)
     assert_same_rows(got.collect(), want.collect())
+
+
+ODD = tables("odd")
+
+
+def test_odd_tables_stream_like_batch(spark, scratch):
+    run_twice(spark, scratch, "vehicle_responses", "polled_at",
+              lambda src: S.count_polls(src, f"{scratch}/pc", f"{scratch}/c1"), scale=ODD)
+    want = feed.poll_counts(spark, ODD)
+    got = spark.read.parquet(f"{scratch}/pc").select(*want.columns)
+    assert_same_rows(got.collect(), want.collect())
+    root = f"{scratch}/proc"
+    run_twice(spark, f"{scratch}/t", "ping_messages", "seq",
+              lambda src: S.process_topic(src, root, f"{scratch}/c2"), scale=ODD)
+    from fleetlens.plans.jobs import topic_history
+    assert_same_rows(S.read_history(spark, root).collect(), topic_history(spark, ODD).collect())
