@@ -110,6 +110,16 @@ def write_batch(history: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
 
 
+def is_stored(spark: SparkSession, path: str | None) -> bool:
+    """Whether a table has already been written at ``path``."""
+    if not path:
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+
+
 def read_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Read a date-partitioned history table with its declared schema."""
     return spark.read.schema(schemas.BUS_HISTORY_BY_DATE).parquet(path)

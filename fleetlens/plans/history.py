@@ -53,12 +53,13 @@ def history_range_scan(spark: SparkSession, tables: str, start=None, end=None,
                        location: str | None = None) -> DataFrame:
     """The history in a time range, read from the date-partitioned table.
 
-    The archive is stored by event date first (at ``location``, or a new
-    folder), and the range read names its dates, so only those partitions are
-    listed and read.
+    ``location`` names the stored table; when nothing is stored there yet (or
+    no location is given) the archive is stored by event date first. The
+    range read names its dates, so only those partitions are listed and read.
     """
-    location = location or new_location(spark, "history-by-date")
-    H.write_by_date(read_table(spark, tables, "bus_history"), location)
+    if not H.is_stored(spark, location):
+        location = location or new_location(spark, "history-by-date")
+        H.write_by_date(read_table(spark, tables, "bus_history"), location)
     return H.scan_range(spark, location, start, end)
 
 
@@ -76,9 +77,14 @@ def history_bbox_lookup(spark: SparkSession, tables: str, start=None, end=None,
                         lon_min: float = config.DOWNTOWN.lon_min,
                         lon_max: float = config.DOWNTOWN.lon_max,
                         location: str | None = None) -> DataFrame:
-    """Stored pings in a latitude/longitude box and time range, from a location-clustered layout."""
-    location = location or new_location(spark, "history-clustered")
-    H.write_clustered(read_table(spark, tables, "bus_history"), location)
+    """Stored pings in a latitude/longitude box and time range, from a location-clustered layout.
+
+    ``location`` names the clustered table; when nothing is stored there yet
+    (or no location is given) the archive is written in that layout first.
+    """
+    if not H.is_stored(spark, location):
+        location = location or new_location(spark, "history-clustered")
+        H.write_clustered(read_table(spark, tables, "bus_history"), location)
     rows = H.in_range(H.read_by_date(spark, location), start, end)
     return H.in_box(rows, lat_min, lat_max, lon_min, lon_max).select(*schemas.HISTORY_COLUMNS)
 

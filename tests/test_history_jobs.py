@@ -57,6 +57,8 @@ def test_box_lookup_equals_filter_and_skips_files(spark, scratch):
     assert_same_rows(got.collect(), want.collect())
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude" \
         in plan_text(got)
+    again = history.history_bbox_lookup(spark, SCALE, location=f"{scratch}/z", **box)
+    assert_same_rows(again.collect(), want.collect())
 
 
 def test_extend_appends_once(spark, scratch):
