@@ -114,10 +114,11 @@ def is_stored(spark: SparkSession, path: str | None) -> bool:
     """Whether a table has already been written at ``path``."""
     if not path:
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False
+    return True
 
 
 def read_by_date(spark: SparkSession, path: str) -> DataFrame:
