@@ -65,9 +65,13 @@ def history_range_scan(spark: SparkSession, tables: str, start=None, end=None,
 
 def history_write_partitioned(spark: SparkSession, tables: str,
                               location: str | None = None) -> DataFrame:
-    """Store the history partitioned by event date and read it back unchanged."""
+    """Store the history partitioned by event date and read it back unchanged.
+
+    The write replaces only the dates present in the archive, so writing
+    into an existing table keeps its other dates.
+    """
     location = location or new_location(spark, "history-by-date")
-    H.write_by_date(read_table(spark, tables, "bus_history"), location)
+    H.write_by_date(read_table(spark, tables, "bus_history"), location, mode="overwrite")
     return H.read_by_date(spark, location).select(*schemas.HISTORY_COLUMNS, "event_date")
 
 
