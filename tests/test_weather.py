@@ -93,3 +93,12 @@ def test_extract_discards_incomplete_responses(spark):
     got = [(r.fetched_at, r.condition, r.temperature, r.wind_speed)
            for r in weather_observations(landed).collect()]
     assert got == [(T0, "Snow", -1.0, 4.0)]
+
+
+def test_asof_join_broadcasts_the_small_stretch_table(spark):
+    kept = refresh_thinning(obs_frame(spark, [0, 700, 1500, 9000]), 600)
+    polls = spark.createDataFrame([(1, T0 + timedelta(seconds=800))], "poll_id long, polled_at timestamp")
+    joined = attach_weather(polls, kept)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert joined.first().weather_fetched_at == T0 + timedelta(seconds=700)
