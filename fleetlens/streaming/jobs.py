@@ -72,15 +72,28 @@ def flatten_vehicles(responses: DataFrame, output: str, checkpoint: str,
 
 def count_polls(responses: DataFrame, output: str, checkpoint: str,
                 trigger: Trigger = Trigger(), delay: str = "1 hour") -> StreamingQuery:
-    """Vehicle records per poll, one row per distinct poll, written as polls land."""
+    """Vehicle records per poll, one row per distinct poll, written as polls land.
+
+    Each micro-batch also reports its totals as the observed metrics
+    ``poll_counts`` (polls, failed or empty polls, vehicles) in the query's
+    progress, for monitoring without reading the output.
+    """
     counts = feeds.poll_counts(distinct_polls(responses, delay), dedupe=False)
+    counts = counts.observe("poll_counts", F.count(F.lit(1)).alias("polls"),
+                            F.count(F.when(~F.col("ok") | (F.col("vehicles") == 0), 1)).alias("no_vehicles"),
+                            F.sum("vehicles").alias("vehicles"))
     return _file_sink(counts, output, checkpoint, trigger)
 
 
 def quarantine(messages: DataFrame, output: str, checkpoint: str,
                trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Rejected topic messages with their reason, appended as the topic is read."""
+    """Rejected topic messages with their reason, appended as the topic is read.
+
+    Each micro-batch reports its reject count as the observed metric
+    ``rejects`` in the query's progress.
+    """
     rejects = reject_rows(classify_pings(decode_pings(messages)))
+    rejects = rejects.observe("rejects", F.count(F.lit(1)).alias("rejects"))
     return _file_sink(rejects, output, checkpoint, trigger)
 
 

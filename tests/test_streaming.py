@@ -167,3 +167,13 @@ def test_odd_tables_stream_like_batch(spark, scratch):
               lambda src: S.process_topic(src, root, f"{scratch}/c2"), scale=ODD)
     from fleetlens.plans.jobs import topic_history
     assert_same_rows(S.read_history(spark, root).collect(), topic_history(spark, ODD).collect())
+
+
+def test_poll_count_stream_reports_metrics(spark, scratch):
+    src = read_stream_table(spark, SCALE, "vehicle_responses")
+    q = S.count_polls(src, f"{scratch}/o", f"{scratch}/c")
+    q.awaitTermination()
+    metrics = [p["observedMetrics"]["poll_counts"] for p in q.recentProgress
+               if p.get("observedMetrics", {}).get("poll_counts")]
+    assert metrics
+    assert sum(int(m["polls"]) for m in metrics) == feed.poll_counts(spark, SCALE).count()
