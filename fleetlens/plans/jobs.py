@@ -61,18 +61,21 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 def append_history_once(rows: DataFrame, path: str) -> None:
     """Append history rows by event date, skipping ids the table already holds.
 
-    The check joins on (event_date, id), so only the dates being written are
-    read from the existing table; re-running the same input adds nothing.
+    Only the partitions of the dates being appended are read for the check
+    (one row per date reaches the driver to name them), so the cost follows
+    the appended rows, not the table; re-running the same input adds nothing.
     """
     spark = rows.sparkSession
     new = H.with_event_date(rows)
-    try:
-        existing = H.read_by_date(spark, path).select("event_date", "id")
-        existing.limit(1).count()
-    except Exception:
-        existing = None
-    if existing is not None:
-        new = new.join(existing, ["event_date", "id"], "left_anti")
+    if H.is_stored(spark, path):
+        dates = [r[0] for r in new.select("event_date").distinct().collect()]
+        known = [d for d in dates if d is not None]
+        touched = F.col("event_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            touched = touched | F.col("event_date").isNull()
+        existing = H.read_by_date(spark, path).where(touched).select("event_date", "id")
+        cond = [new["id"] == existing["id"], new["event_date"].eqNullSafe(existing["event_date"])]
+        new = new.join(existing, cond, "left_anti")
     H.write_by_date(new, path, mode="append")
 
 
