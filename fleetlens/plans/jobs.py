@@ -233,18 +233,30 @@ def backfill_dates(archive: DataFrame, topic_rows: DataFrame, path: str,
     rebuilt = rows.where(F.col("event_date").isin(chosen)) if chosen else rows.limit(0)
     H.write_by_date(rebuilt, path, mode="overwrite")
     present = {r[0] for r in rebuilt.select("event_date").distinct().collect()}
-    for d in chosen:
-        if d not in present:
-            _drop_own_partition(spark, path, f"event_date={d.isoformat()}")
-
-
-def _drop_own_partition(spark: SparkSession, table: str, part: str) -> None:
-    """Remove one partition folder of a table this job wrote in this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{table}/{part}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    empty = [d for d in chosen if d not in present]
+    if empty:
+        empty_dates(spark, path, empty)
+
+
+def empty_dates(spark: SparkSession, path: str, dates: list) -> None:
+    """Overwrite the given date partitions of the history table at ``path`` with no rows.
+
+    Spark's static partition overwrite replaces exactly those partitions; the
+    table is registered for the statement under a unique name and dropped
+    again (the data stays, as for any external table).
+    """
+    name = f"history_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schemas.BUS_HISTORY_BY_DATE)
+    try:
+        empty_view = f"{name}_no_rows"
+        spark.createDataFrame([], schemas.BUS_HISTORY).createOrReplaceTempView(empty_view)
+        cols = ", ".join(f"`{c}`" for c in schemas.HISTORY_COLUMNS)
+        for d in dates:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (event_date = DATE'{d.isoformat()}') "
+                      f"SELECT {cols} FROM {empty_view}")
+        spark.catalog.dropTempView(empty_view)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def history_extend(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:

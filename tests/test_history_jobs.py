@@ -112,3 +112,12 @@ def test_process_job_rerun_keeps_each_id_once(spark, scratch):
     hist = H.read_by_date(spark, out.history)
     assert hist.count() == hist.select("id").distinct().count()
     assert_same_rows(hist.select(*COLS).collect(), jobs.topic_history(spark, SCALE).collect())
+
+
+def test_backfill_empties_chosen_dates_without_topic_rows(spark, scratch):
+    path = f"{scratch}/bf2"
+    out = jobs.history_backfill_dates(spark, SCALE, dates=["2024-03-02"], location=path)
+    archive = read_table(spark, SCALE, "bus_history")
+    assert out.where(F.to_date("timestamp") == F.lit("2024-03-02")).count() == 0
+    keep = archive.where(~(F.to_date("timestamp") == F.lit("2024-03-02")) | F.col("timestamp").isNull())
+    assert_same_rows(out.collect(), keep.collect())
