@@ -11,6 +11,7 @@ from fleetlens.sources.kafka import OFFSET_BITS, kafka_records, topic_rows
 
 def test_records_to_topic_rows_and_back(spark):
     ts = datetime(2024, 3, 4, 0, 0, 1)
+    # Records made up for the test, broken message texts included.
     records = spark.createDataFrame(
         [(b"7001", b'{"vid": "7001"}', 0, 5, ts), (b"12", b"{bad", 2, 5, ts), (None, b"[1]", 1, 0, ts)],
         "key binary, value binary, partition int, offset long, timestamp timestamp")

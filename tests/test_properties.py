@@ -22,6 +22,7 @@ coord = st.one_of(st.sampled_from(["41.88", "n/a", "", "NaN", "inf", "0.0", "41.
 tmstmp = st.one_of(st.sampled_from(["20240101 24:00", "bad", "", "20240101 08:05:30"]),
                    st.tuples(st.integers(0, 23), st.integers(0, 59)).map(
                        lambda t: f"20240101 {t[0]}:{t[1]:02d}"))
+# Generated messages, made up for the test: broken texts and pings with good and bad fields.
 message = st.one_of(
     st.sampled_from(["{bad", "[1]", "{}", None]),
     st.builds(lambda v, t, la, lo: ping(v, t, la, lo), st.sampled_from(["a", "b", "c", ""]),
