@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,8 +152,8 @@ def merge_changes(changed: DataFrame, output: str, keys: list[str], batch_id: in
     merged = (both.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), "_rank").alias("_v"))
               .select(*keys, *[F.col("_v")[c].alias(c) for c in values]))
-    staged = f"{output}-staging/batch={int(batch_id)}"
-    merged.write.mode("overwrite").parquet(staged)
+    staged = f"{output}-staging/batch={int(batch_id)}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(staged)
     (spark.read.parquet(staged).select(*cols).write.partitionBy(partition_col)
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output))
 
