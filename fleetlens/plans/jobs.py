@@ -89,7 +89,7 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
     (from ``state`` for vehicles seen before; only the batch's vehicles are
     taken from it) and the fence flag, stores history by event date and
     batch, upserts the live view as of
-    ``as_of`` (default: the newest publish time) and saves the new fixes of
+    ``as_of`` (default: the newest publish time of any message) and saves the new fixes of
     the batch's vehicles as a state delta.
     ``sinks`` names the outputs to write besides the state. Every output of
     batch ``batch_id`` replaces only that batch's earlier attempt, so a
@@ -114,7 +114,7 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
         H.write_batch(H.history_rows(enriched), out.history, batch_id)
     if "live" in sinks:
         if as_of is None:
-            as_of = latest_instant(enriched, "timestamp_produced")
+            as_of = latest_instant(classified, "timestamp_produced")
         if as_of is not None:
             new_live = L.live_rows(enriched, as_of, prune=False)
             base = live_base

@@ -90,7 +90,7 @@ def test_stream_processing_job_equals_batch(spark, scratch, compact_every):
     rejects = spark.read.parquet(f"{root}/rejects").select("seq", "value", "reason")
     assert_same_rows(rejects.collect(), topic.ping_rejects(spark, SCALE).collect())
     from fleetlens.plans.jobs import latest_instant
-    as_of = latest_instant(topic.valid(spark, SCALE), "timestamp_produced")
+    as_of = latest_instant(topic.classified(spark, SCALE), "timestamp_produced")
     want = live.live_view_as_of(spark, SCALE, as_of).collect()
     assert want
     assert_same_rows(S.read_live(spark, root, as_of).collect(), want)
