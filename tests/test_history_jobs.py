@@ -112,6 +112,14 @@ def test_process_job_rerun_keeps_each_id_once(spark, scratch):
     hist = H.read_by_date(spark, out.history)
     assert hist.count() == hist.select("id").distinct().count()
     assert_same_rows(hist.select(*COLS).collect(), jobs.topic_history(spark, SCALE).collect())
+    from fleetlens.operators import live as L
+    from fleetlens.plans import live, topic
+    as_of = jobs.latest_instant(topic.classified(spark, SCALE), "timestamp_produced")
+    want = live.live_view_as_of(spark, SCALE, as_of).collect()
+    assert want
+    assert_same_rows(L.read_snapshot(spark, out.live).collect(), want)
+    rejects = spark.read.parquet(out.rejects).select("seq", "value", "reason")
+    assert_same_rows(rejects.collect(), topic.ping_rejects(spark, SCALE).collect())
 
 
 def test_backfill_empties_chosen_dates_without_topic_rows(spark, scratch):
