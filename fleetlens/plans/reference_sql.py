@@ -17,4 +17,6 @@ def reference_sql() -> dict[str, str]:
     """Query name to its SQL text: the ``.sql`` files and the topic and feed constants."""
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     out.update(TOPIC_SQL)
+    # The streamed route speed ends equal to the dashboard query over the whole history.
+    out["stream_route_speed"] = out["avg_speed_per_route"]
     return out

@@ -405,7 +405,34 @@ SELECT seq, vid,
        coalesce(prev_is_state, false) AS from_state
 FROM split WHERE NOT is_state""")
 
+STREAM_LIVE_VIEW_SQL = LIVE_VIEW_AS_OF_SQL.replace("2024-03-05 12:00:00", "2024-03-06 00:00:00")
+
+LIVE_SNAPSHOT_UPSERT_SQL = _with(MOTION_CTE, """
+, fresh AS (
+  SELECT 'bus:' || vid AS key, rt AS route, des AS dest, speed AS velocity,
+         CASE WHEN inside THEN 'True' ELSE 'False' END AS risk, tmstmp AS last_updated,
+         timezone('UTC', timestamp_produced + INTERVAL 300 SECOND) AS expires_at
+  FROM motion
+  WHERE timestamp_produced <= TIMESTAMP '2024-03-04 00:04:00'
+  QUALIFY row_number() OVER (PARTITION BY vid ORDER BY seq DESC) = 1
+), merged AS (
+  SELECT * FROM fresh
+  UNION ALL
+  SELECT key, route, dest, velocity, risk, last_updated, expires_at FROM live_snapshot
+  WHERE key NOT IN (SELECT key FROM fresh)
+)
+SELECT * FROM merged WHERE expires_at > TIMESTAMPTZ '2024-03-04 00:04:00+00'""")
+
 TOPIC_SQL = {
+    "live_snapshot_upsert": LIVE_SNAPSHOT_UPSERT_SQL,
+    "stream_vehicle_flatten": VEHICLE_FLATTEN_SQL,
+    "stream_poll_counts": POLL_COUNTS_SQL,
+    "stream_rejects": PING_REJECTS_SQL,
+    "stream_reject_rate": REJECT_SUMMARY_SQL,
+    "stream_vehicle_speed": VEHICLE_SPEED_SQL,
+    "stream_process_ping_topic": PROCESS_PING_TOPIC_SQL,
+    "stream_live_view": STREAM_LIVE_VIEW_SQL,
+    "stream_weather_enrich": WEATHER_ENRICH_SQL,
     "resume_speed_after_stop": RESUME_SPEED_AFTER_STOP_SQL,
     "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
     "fence_visits": FENCE_VISITS_SQL,
