@@ -423,7 +423,54 @@ LIVE_SNAPSHOT_UPSERT_SQL = _with(MOTION_CTE, """
 )
 SELECT * FROM merged WHERE expires_at > TIMESTAMPTZ '2024-03-04 00:04:00+00'""")
 
+LANDED_FEED_TO_HISTORY_SQL = "WITH RECURSIVE " + WEATHER_CTE.strip() + ",\n" + FLAT_VEHICLES_CTE.strip() + r"""
+, messages AS (
+  SELECT v.poll_id, v.pos, v.polled_at, v.vid, v.tmstmp, v.lat AS lat_text, v.lon AS lon_text, v.rt,
+         v.rtdir, coalesce(k.condition, 'Unknown') AS weather_condition,
+         coalesce(k.temperature, 0.0) AS temperature
+  FROM vehicles v ASOF LEFT JOIN kept k ON v.polled_at >= k.fetched_at
+  WHERE v.rt IN ('3', '4', '9', '20', '66', '146', '147', '151')
+), typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(lat_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                   AND isfinite(TRY_CAST(lat_text AS DOUBLE)) THEN TRY_CAST(lat_text AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(lon_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                   AND isfinite(TRY_CAST(lon_text AS DOUBLE)) THEN TRY_CAST(lon_text AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(tmstmp, '[0-9]{8} [0-9]{1,2}:[0-9]{2}')
+              THEN try_strptime(tmstmp, '%Y%m%d %H:%M') END AS event_time
+  FROM messages
+), valid AS (
+  SELECT * FROM typed
+  WHERE vid IS NOT NULL AND vid <> '' AND lat IS NOT NULL AND lon IS NOT NULL AND event_time IS NOT NULL
+), chained AS (
+  SELECT *, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon,
+         lag(event_time) OVER w AS prev_event_time
+  FROM valid WINDOW w AS (PARTITION BY vid ORDER BY polled_at, poll_id, pos)
+), raw AS (
+  SELECT *, date_diff('second', prev_event_time, event_time) AS dt_s,
+         sqrt(((lat - prev_lat) * 111000.0) * ((lat - prev_lat) * 111000.0)
+              + ((lon - prev_lon) * 85000.0) * ((lon - prev_lon) * 85000.0))
+           / date_diff('second', prev_event_time, event_time)::DOUBLE * 3.6 AS v
+  FROM chained
+), split AS (
+  SELECT *, v * 100.0 AS p, v * 134217729.0 - (v * 134217729.0 - v) AS hi FROM raw
+)
+SELECT poll_id, pos, vid AS vehicle_id, rt AS route_id, rtdir AS direction_id, event_time AS "timestamp",
+       lat AS latitude, lon AS longitude, 'SRID=4326;POINT(' || lon_text || ' ' || lat_text || ')' AS geom,
+       CASE WHEN dt_s > 0 THEN
+         (CASE WHEN p - floor(p) = 0.5 AND ((hi * 100.0 - p) + (v - hi) * 100.0) > 0 THEN floor(p) + 1
+               WHEN p - floor(p) = 0.5 AND ((hi * 100.0 - p) + (v - hi) * 100.0) < 0 THEN floor(p)
+               ELSE round_even(p, 0) END) / 100.0
+       ELSE 0.0 END AS speed,
+       coalesce(lat BETWEEN 41.875 AND 41.890 AND lon BETWEEN -87.635 AND -87.615, false) AS is_delayed,
+       weather_condition, temperature
+FROM split
+WHERE NOT (coalesce(length(vid) > 50, false) OR coalesce(length(rt) > 50, false)
+           OR coalesce(length(rtdir) > 50, false) OR coalesce(length(weather_condition) > 100, false))
+"""
+
 TOPIC_SQL = {
+    "landed_feed_to_history": LANDED_FEED_TO_HISTORY_SQL,
     "live_snapshot_upsert": LIVE_SNAPSHOT_UPSERT_SQL,
     "stream_vehicle_flatten": VEHICLE_FLATTEN_SQL,
     "stream_poll_counts": POLL_COUNTS_SQL,
