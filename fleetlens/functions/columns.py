@@ -25,10 +25,17 @@ def finite_number(text: Column) -> Column:
     return F.when(ok, value)
 
 
-def event_time(text: Column) -> Column:
-    """Feed minute text (``yyyyMMdd H:mm``, UTC) to a timestamp, else null."""
-    return F.when(text.rlike(_EVENT_TIME_TEXT),
-                  F.try_to_timestamp(text, F.lit(_EVENT_TIME_PATTERN)))
+def event_time(text: Column, source_tz: str = "UTC") -> Column:
+    """Feed minute text (``yyyyMMdd H:mm``) to a timestamp, else null.
+
+    The text is a wall-clock time in ``source_tz`` (the feed's zone, UTC by
+    default); the session must run in UTC (see ``fleetlens.session``).
+    """
+    parsed = F.when(text.rlike(_EVENT_TIME_TEXT),
+                    F.try_to_timestamp(text, F.lit(_EVENT_TIME_PATTERN)))
+    if source_tz.upper() in ("UTC", "Z", "+00:00"):
+        return parsed
+    return F.to_utc_timestamp(parsed, source_tz)
 
 
 def utc_timestamp_text(text: Column) -> Column:

@@ -18,16 +18,18 @@ VALID_COLUMNS = ("seq", "vid", "rt", "rtdir", "des", "tmstmp", "event_time", "la
 
 def classify_pings(decoded: DataFrame,
                    max_id_chars: int = config.MAX_ID_CHARS,
-                   max_condition_chars: int = config.MAX_CONDITION_CHARS) -> DataFrame:
+                   max_condition_chars: int = config.MAX_CONDITION_CHARS,
+                   source_tz: str = "UTC") -> DataFrame:
     """Decoded messages with typed position and time, defaults, and a verdict.
 
     ``reason`` is the first check a message fails (null for a usable ping);
     ``too_long`` marks usable pings that break the history table's text
-    limits. Coordinates and the event time are parsed once, here.
+    limits. Coordinates and the event time are parsed once, here; the event
+    time is read as a wall-clock time in ``source_tz``.
     """
     lat = finite_number(F.col("lat"))
     lon = finite_number(F.col("lon"))
-    ts = event_time(F.col("tmstmp"))
+    ts = event_time(F.col("tmstmp"), source_tz)
     df = decoded.select(
         *[c for c in decoded.columns if c not in ("lat", "lon")],
         F.col("lat").alias("lat_text"),

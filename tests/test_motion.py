@@ -145,3 +145,18 @@ def test_fence_visits_same_when_split_into_chunks(spark):
     split = topic.fence_visits(spark, scale, chunk_rows=37).collect()
     assert one
     assert_same_rows(split, one)
+
+
+def test_event_time_in_a_feed_zone(spark):
+    df = messages(spark, [ping("1", "20240101 08:00", "41.88", "-87.63")])
+    chicago = valid_pings(classify_pings(decode_pings(df), source_tz="America/Chicago")).first()
+    utc = valid_pings(classify_pings(decode_pings(df))).first()
+    assert utc.event_time == datetime(2024, 1, 1, 8, 0)
+    assert chicago.event_time == datetime(2024, 1, 1, 14, 0)
+
+
+def test_split_plan_windows_per_vehicle_and_chunk(spark):
+    v = valid_pings(classify_pings(decode_pings(messages(spark, GOLDEN))))
+    plan = with_previous_fix(v, chunk_rows=2)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_chunk" in line for line in windows if "lag(_w" in line or "[vid" in line)
