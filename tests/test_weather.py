@@ -102,3 +102,30 @@ def test_asof_join_broadcasts_the_small_stretch_table(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert joined.first().weather_fetched_at == T0 + timedelta(seconds=700)
+
+
+def test_areas_are_thinned_and_attached_separately(spark):
+    rng = random.Random(11)
+    rows, seconds = [], {"north": [], "south": []}
+    for area in seconds:
+        t = 0.0
+        for _ in range(120):
+            t += rng.choice([30, 45, 300, 650, 3000]) + rng.random()
+            seconds[area].append(round(t, 6))
+            rows.append((T0 + timedelta(seconds=round(t, 6)), "Rain", t, 1.0, area))
+    obs = spark.createDataFrame(rows, "fetched_at timestamp, condition string, temperature double, "
+                                      "wind_speed double, area string")
+    kept = refresh_thinning(obs, 600, 3600, area="area")
+    for area, secs in seconds.items():
+        got = sorted(round((r.fetched_at - T0).total_seconds(), 6)
+                     for r in kept.where(f"area = '{area}'").collect())
+        assert got == brute_thin(secs, 600)
+    polls = spark.createDataFrame(
+        [(i, T0 + timedelta(seconds=rng.randint(0, 60000)), rng.choice(["north", "south"]))
+         for i in range(300)], "poll_id long, polled_at timestamp, area string")
+    got = {r.poll_id: r.weather_fetched_at for r in attach_weather(polls, kept, area="area").collect()}
+    kept_by_area = {a: brute_thin(s, 600) for a, s in seconds.items()}
+    for r in polls.collect():
+        ks = kept_by_area[r.area]
+        j = bisect.bisect_right(ks, (r.polled_at - T0).total_seconds()) - 1
+        assert got[r.poll_id] == (None if j < 0 else T0 + timedelta(seconds=ks[j]))
