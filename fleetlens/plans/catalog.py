@@ -47,6 +47,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_vehicles_per_route": history.approx_vehicles_per_route,
     "approx_speed_quantiles": history.approx_speed_quantiles,
     "approx_fence_vehicles": history.approx_fence_vehicles,
+    "route_speed_by_hour_of_day": history.route_speed_by_hour_of_day,
     "live_view_as_of": live.live_view_as_of,
     "live_view_export": live.live_view_export,
     "live_snapshot_read": live.live_snapshot_read,

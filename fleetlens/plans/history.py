@@ -211,3 +211,14 @@ def approx_speed_quantiles(spark: SparkSession, tables: str, start=None, end=Non
     out = rows.groupBy("route_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("route_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+def route_speed_by_hour_of_day(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Each route's speed profile over the day: pings, mean speed and share inside the
+    rectangle per UTC hour of day (0-23), pooled over all days in the range."""
+    rows = history(spark, tables, start, end).where(F.col("timestamp").isNotNull())
+    hour = F.hour(F.from_utc_timestamp("timestamp", "UTC"))
+    return (rows.groupBy("route_id", hour.alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("pings"),
+                 F.avg("speed").alias("avg_speed"),
+                 (F.count(F.when(F.col("is_delayed"), 1)) / F.count(F.lit(1))).alias("inside_share")))
