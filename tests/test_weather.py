@@ -129,3 +129,11 @@ def test_areas_are_thinned_and_attached_separately(spark):
         ks = kept_by_area[r.area]
         j = bisect.bisect_right(ks, (r.polled_at - T0).total_seconds()) - 1
         assert got[r.poll_id] == (None if j < 0 else T0 + timedelta(seconds=ks[j]))
+
+
+def test_dense_periodic_fetches_match_sequential_rule(spark):
+    # A dense, nearly periodic series: chains from different entries stay apart for long.
+    rng = random.Random(5)
+    seconds = sorted({round(i * 7 + rng.random() / 100, 6) for i in range(6000)})
+    df = refresh_thinning(obs_frame(spark, seconds), 600, 1800)
+    assert kept_seconds(df) == brute_thin(seconds, 600)
