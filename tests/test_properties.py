@@ -62,3 +62,16 @@ def test_batch_speed_plan_stays_in_the_jvm(spark):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(vid" in line
+
+
+def test_history_dashboards_read_only_needed_columns(spark):
+    scale = tables("sf0.01")
+    cases = {
+        history.avg_speed_per_route: "ReadSchema: struct<route_id:string,timestamp:timestamp,speed:double>",
+        history.bus_geometries: "ReadSchema: struct<vehicle_id:string,timestamp:timestamp,geom:string>",
+    }
+    for query, schema in cases.items():
+        plan = query(spark, scale, "2024-03-02 00:00:00", "2024-03-02 06:00:00") \
+            ._jdf.queryExecution().executedPlan().toString()
+        assert schema in plan
+        assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
