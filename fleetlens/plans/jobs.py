@@ -98,7 +98,11 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
     """
     spark = messages.sparkSession
     tag = f"batch-{int(batch_id)}-{uuid.uuid4().hex[:8]}"
-    classified = stage(classify_pings(decode_pings(messages, keep=("seq", "key", "broker_ts"))),
+    decoded = classify_pings(decode_pings(messages, keep=("seq", "key", "broker_ts")))
+    # Only quarantined messages keep their text in the staged table: the raw JSON is the
+    # bulk of the topic, and usable pings are carried by their typed fields.
+    quarantined = F.col("reason").isNotNull() | F.col("too_long")
+    classified = stage(decoded.withColumn("value", F.when(quarantined, F.col("value"))),
                        out.staging(f"{tag}-classified"))
     if "rejects" in sinks:
         (reject_rows(classified).withColumn("batch_id", F.lit(int(batch_id)))
