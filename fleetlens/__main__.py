@@ -56,4 +56,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
 
 
 if __name__ == "__main__":
-    sys.exit(main())
+    try:
+        sys.exit(main())
+    except BrokenPipeError:
+        sys.exit(0)
