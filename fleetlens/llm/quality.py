@@ -175,9 +175,10 @@ def robust_estimates(df: DataFrame, groups: list[str]) -> DataFrame:
 def judged(statistics: DataFrame, estimates: DataFrame, groups: list[str]) -> DataFrame:
     """``statistics`` and its features with ``distance2``, ``base_failed`` and ``kept``."""
     near = joined(statistics, estimates, groups).withColumn("distance2", mahalanobis2(FEATURES))
-    outlier = F.coalesce(F.col("distance2") > MAX_DISTANCE2, F.lit(False))
-    return near.drop(*estimates.columns).withColumns(
-        {"base_failed": base_failed(), "kept": ~base_failed() & ~outlier})
+    # One comparison over both rules, not two: the base rule by itself would be
+    # filtered on before the join, and the statistics worked out once more for it.
+    worst = F.greatest("distance2", F.when(base_failed(), float("inf")).otherwise(0.0))
+    return near.drop(*estimates.columns).withColumns({"base_failed": base_failed(), "kept": worst <= MAX_DISTANCE2})
 
 
 def measured(documents: DataFrame, keep: list[str]) -> DataFrame:
