@@ -40,7 +40,8 @@ def event_time(text: Column, source_tz: str = "UTC") -> Column:
 
 def utc_timestamp_text(text: Column) -> Column:
     """ISO date-time text without zone (fraction optional) read as UTC, else null."""
-    return text.try_cast("timestamp")
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$")
+    return F.when(whole, text.try_cast("timestamp"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

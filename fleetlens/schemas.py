@@ -21,7 +21,7 @@ PING_WEATHER = T.StructType(_strings("condition", "temperature", "wind_speed"))
 PING_FIELDS = ("vid", "tmstmp", "lat", "lon", "rt", "rtdir", "des", "prdctdn")
 PING_VALUE = T.StructType(
     _strings(*PING_FIELDS)
-    + [T.StructField("weather", PING_WEATHER), T.StructField("timestamp_produced", _S),
+    + [T.StructField("weather", _S), T.StructField("timestamp_produced", _S),
        T.StructField(CORRUPT, _S)]
 )
 

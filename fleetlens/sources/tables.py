@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +25,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_stored(spark: SparkSession, path: str | None) -> bool:
+    """Whether a table has already been written at ``path``.
+
+    Only a missing or empty folder means no. Any other fault, such as a
+    storage error, is raised: taking it for an empty table would let a job
+    overwrite what is stored.
+    """
+    if not path:
+        return False
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 # Tables whose rows are parsed from text, with the column to spread them by.
 PARSED_TABLES = {"ping_messages": "seq", "vehicle_responses": "poll_id"}
 

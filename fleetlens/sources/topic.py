@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.functions import utc_timestamp_text
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT,
+                "allowSingleQuotes": "false"}
 
 DECODED_COLUMNS = ("is_object", *schemas.PING_FIELDS, "weather_condition",
                    "weather_temperature", "weather_wind_speed", "timestamp_produced")
@@ -24,17 +25,27 @@ def decoded_fields(value: Column, parsed: Column) -> list[Column]:
 
     ``is_object`` is true only when the text is a JSON object; for anything
     else (arrays, scalars, truncated or broken text) every field is null.
-    A JSON number keeps its digits as text; escapes are decoded.
+    A JSON number keeps its digits as text; escapes are decoded. A ``weather``
+    that is no object counts as missing.
     """
-    is_object = value.isNotNull() & parsed[schemas.CORRUPT].isNull()
+    is_object = (F.coalesce(value.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+                 & parsed[schemas.CORRUPT].isNull())
 
     def field(c: Column) -> Column:
         return F.when(is_object, c)
 
-    weather = parsed["weather"]
+    # The parser renders numbers anew (41.880 as 41.88); their digits are taken from the text.
+    numeric = value.rlike(rf'"({"|".join(schemas.PING_FIELDS)})"\s*:\s*[-\d]')
+
+    def member(name: str) -> Column:
+        digits = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+        same = digits.try_cast("double") == parsed[name].try_cast("double")
+        return F.when(numeric & same, digits).otherwise(parsed[name])
+
+    weather = F.from_json(parsed["weather"], schemas.PING_WEATHER, JSON_OPTIONS)
     return [
         is_object.alias("is_object"),
-        *[field(parsed[n]).alias(n) for n in schemas.PING_FIELDS],
+        *[field(member(n)).alias(n) for n in schemas.PING_FIELDS],
         field(weather["condition"]).alias("weather_condition"),
         field(weather["temperature"].try_cast("double")).alias("weather_temperature"),
         field(weather["wind_speed"].try_cast("double")).alias("weather_wind_speed"),
