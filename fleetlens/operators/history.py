@@ -91,10 +91,12 @@ def write_by_date(history: DataFrame, path: str, mode: str = "append") -> None:
     """Store history rows partitioned by event date.
 
     ``mode="overwrite"`` replaces only the dates present in ``history``
-    (dynamic partition overwrite), never the whole table.
+    (dynamic partition overwrite), never the whole table. Rows are gathered
+    by date first, so a date gets few files; large dates are split.
     """
     df = history if "event_date" in history.columns else with_event_date(history)
-    writer = df.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
+    writer = (df.hint("rebalance", "event_date").write.partitionBy("event_date")
+              .option("partitionOverwriteMode", "dynamic"))
     writer.mode(mode).parquet(path)
 
 
@@ -106,21 +108,11 @@ def write_batch(history: DataFrame, path: str, batch_id: int) -> None:
     Readers of the table see ``batch_id`` as an extra partition column.
     """
     df = history if "event_date" in history.columns else with_event_date(history)
-    (df.withColumn("batch_id", F.lit(int(batch_id))).write.partitionBy("event_date", "batch_id")
+    (df.hint("rebalance", "event_date").withColumn("batch_id", F.lit(int(batch_id)))
+     .write.partitionBy("event_date", "batch_id")
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
 
 
-def is_stored(spark: SparkSession, path: str | None) -> bool:
-    """Whether a table has already been written at ``path``."""
-    if not path:
-        return False
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
-
-
 def read_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Read a date-partitioned history table with its declared schema."""
     return spark.read.schema(schemas.BUS_HISTORY_BY_DATE).parquet(path)
@@ -149,16 +141,19 @@ def location_key(lat: Column, lon: Column, bits: int = 20) -> Column:
     return _interleave(x.cast("long"), y.cast("long"), bits)
 
 
-def write_clustered(history: DataFrame, path: str, files_per_date: int = 8,
+def write_clustered(history: DataFrame, path: str, rows_per_file: int = 2_000_000,
                     rows_per_group: int | None = None) -> None:
     """Store history by event date, each date's files cut along a Z-order of position.
 
+    The number of files, and of tasks that write them, follows the number of rows.
+
     Files and their row groups then cover small areas, so their min/max
     statistics on latitude and longitude let a box query skip the rest.
     """
     df = with_event_date(history).withColumn("_zkey", location_key(F.col("latitude"),
                                                                    F.col("longitude")))
-    df = (df.repartitionByRange(int(files_per_date), "event_date", "_zkey")
+    files = max(1, -(-history.count() // int(rows_per_file)))
+    df = (df.repartitionByRange(files, "event_date", "_zkey")
           .sortWithinPartitions("event_date", "_zkey")
           .drop("_zkey"))
     writer = df.write.partitionBy("event_date").mode("append")

@@ -13,7 +13,7 @@ from fleetlens.functions import epoch_floor, point_geometry_coordinates
 from fleetlens.operators import history as H
 from fleetlens.operators.sequence_ordinal import with_ordinal
 from fleetlens.session import new_location
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import is_stored, read_table
 
 DEFAULT_AS_OF = "2024-03-04 00:00:00"
 
@@ -53,13 +53,16 @@ def history_range_scan(spark: SparkSession, tables: str, start=None, end=None,
                        location: str | None = None) -> DataFrame:
     """The history in a time range, read from the date-partitioned table.
 
-    ``location`` names the stored table; when nothing is stored there yet (or
-    no location is given) the archive is stored by event date first. The
-    range read names its dates, so only those partitions are listed and read.
+    ``location`` names the stored table; when nothing is stored there yet the
+    archive is stored by event date first. The range read names its dates, so
+    only those partitions are listed and read. Without a location, only the
+    rows of the range are stored.
     """
-    if not H.is_stored(spark, location):
-        location = location or new_location(spark, "history-by-date")
-        H.write_by_date(read_table(spark, tables, "bus_history"), location)
+    if not is_stored(spark, location):
+        archive = read_table(spark, tables, "bus_history")
+        if location is None:
+            location, archive = new_location(spark, "history-by-date"), H.in_range(archive, start, end)
+        H.write_by_date(archive, location)
     return H.scan_range(spark, location, start, end)
 
 
@@ -86,7 +89,7 @@ def history_bbox_lookup(spark: SparkSession, tables: str, start=None, end=None,
     ``location`` names the clustered table; when nothing is stored there yet
     (or no location is given) the archive is written in that layout first.
     """
-    if not H.is_stored(spark, location):
+    if not is_stored(spark, location):
         location = location or new_location(spark, "history-clustered")
         H.write_clustered(read_table(spark, tables, "bus_history"), location)
     rows = H.in_range(H.read_by_date(spark, location), start, end)

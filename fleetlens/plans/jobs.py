@@ -22,7 +22,7 @@ from fleetlens.operators.motion import next_state, one_pass_is_bounded, vehicle_
 from fleetlens.operators.validate import classify_pings, reject_rows, valid_pings
 from fleetlens.plans.topic import motion, one_chunk, valid
 from fleetlens.session import new_location
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import is_stored, read_table
 from fleetlens.sources.topic import decode_pings
 
 
@@ -67,7 +67,7 @@ def append_history_once(rows: DataFrame, path: str) -> None:
     """
     spark = rows.sparkSession
     new = H.with_event_date(rows)
-    if H.is_stored(spark, path):
+    if is_stored(spark, path):
         dates = [r[0] for r in new.select("event_date").distinct().collect()]
         known = [d for d in dates if d is not None]
         touched = F.col("event_date").isin(known) if known else F.lit(False)
@@ -147,11 +147,10 @@ def read_state(spark: SparkSession, path: str, below: int) -> DataFrame | None:
     after it, the newest batch winning per vehicle. Only those partitions
     are read; None when nothing was stored.
     """
-    try:
-        stored = spark.read.parquet(path).where(F.col("batch_id") < F.lit(int(below)))
-        full = stored.where(F.col("kind") == "full").agg(F.max("batch_id")).first()[0]
-    except Exception:
+    if not is_stored(spark, path):
         return None
+    stored = spark.read.parquet(path).where(F.col("batch_id") < F.lit(int(below)))
+    full = stored.where(F.col("kind") == "full").agg(F.max("batch_id")).first()[0]
     if full is not None:
         stored = stored.where(((F.col("kind") == "full") & (F.col("batch_id") == F.lit(int(full))))
                               | ((F.col("kind") == "delta") & (F.col("batch_id") > F.lit(int(full)))))
@@ -204,8 +203,9 @@ def id_base(archive: DataFrame) -> int:
 
 
 def copy_archive(archive: DataFrame, path: str) -> None:
-    """Store the archive as the date-partitioned history table at ``path``."""
-    H.write_by_date(archive, path, mode="errorifexists")
+    """Store the archive as the date-partitioned history table at ``path``, unless one is there."""
+    if not is_stored(archive.sparkSession, path):
+        H.write_by_date(archive, path, mode="errorifexists")
 
 
 def extend_history(archive: DataFrame, topic_rows: DataFrame, path: str) -> None:
@@ -264,7 +264,10 @@ def empty_dates(spark: SparkSession, path: str, dates: list) -> None:
 
 
 def history_extend(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
-    """The archive plus the topic's history rows, stored by event date."""
+    """The archive plus the topic's history rows, stored by event date.
+
+    A table already at ``location`` is extended; a second run adds nothing.
+    """
     path = location or new_location(spark, "history-extended")
     archive = read_table(spark, tables, "bus_history")
     copy_archive(archive, path)
@@ -274,7 +277,10 @@ def history_extend(spark: SparkSession, tables: str, location: str | None = None
 
 def history_backfill_dates(spark: SparkSession, tables: str, dates: list | None = None,
                            location: str | None = None) -> DataFrame:
-    """The archive with the chosen dates rebuilt from the topic (default: the topic's dates)."""
+    """The archive with the chosen dates rebuilt from the topic (default: the topic's dates).
+
+    A table already at ``location`` is rebuilt in place; a second run gives the same rows.
+    """
     path = location or new_location(spark, "history-backfilled")
     archive = read_table(spark, tables, "bus_history")
     copy_archive(archive, path)

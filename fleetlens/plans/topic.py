@@ -80,8 +80,14 @@ def ping_validate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ping_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Every message that is not a usable ping, or is too long for history, with its first reason."""
-    return reject_rows(classified(spark, tables))
+    """Every message that is not a usable ping, or is too long for history, with its first reason.
+
+    The rejects are written to a quarantine table and read back from it.
+    """
+    path = new_location(spark, "ping-quarantine")
+    rejects = reject_rows(classified(spark, tables))
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def ping_dedup(spark: SparkSession, tables: str) -> DataFrame:

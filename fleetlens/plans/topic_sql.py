@@ -325,7 +325,8 @@ SELECT fetched_at, condition, temperature, wind_speed FROM kept
 
 WEATHER_ENRICH_SQL = "WITH RECURSIVE " + WEATHER_CTE.strip() + ",\n" + FLAT_VEHICLES_CTE.strip() + """
 SELECT v.poll_id, v.pos, v.vid, v.polled_at, k.fetched_at AS weather_fetched_at,
-       k.condition, k.temperature, k.wind_speed
+       coalesce(k.condition, 'Unknown') AS condition, coalesce(k.temperature, 0.0) AS temperature,
+       k.wind_speed
 FROM vehicles v ASOF LEFT JOIN kept k ON v.polled_at >= k.fetched_at
 """
 

@@ -20,6 +20,7 @@ from fleetlens.operators.producer import build_messages, route_filter
 from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state
 from fleetlens.plans.jobs import process_topic as run_batch
 from fleetlens.sources import feeds
+from fleetlens.sources.tables import is_stored
 from fleetlens.sources.topic import decode_pings
 
 
@@ -53,33 +54,32 @@ def _batch_sink(df: DataFrame, checkpoint: str, trigger: Trigger, handler,
     return trigger.apply(writer).start()
 
 
-def distinct_polls(responses: DataFrame, delay: str = "1 hour") -> DataFrame:
+def distinct_polls(responses: DataFrame) -> DataFrame:
     """Polls landed more than once pass once, even across micro-batches.
 
-    The de-duplication state is kept for ``delay`` past the newest poll
-    time seen, then dropped; copies arriving later than that are dropped too.
+    Every poll id seen stays in the query's state, with no watermark: polls
+    that land late, such as a backlog after an outage, pass like any other.
     """
-    return (responses.withWatermark("polled_at", delay)
-            .dropDuplicates(["poll_id", "polled_at"]))
+    return responses.dropDuplicates(["poll_id"])
 
 
 def flatten_vehicles(responses: DataFrame, output: str, checkpoint: str,
-                     trigger: Trigger = Trigger(), delay: str = "1 hour") -> StreamingQuery:
+                     trigger: Trigger = Trigger()) -> StreamingQuery:
     """One row per vehicle element of each good poll, written as polls land."""
-    flat = feeds.flatten_vehicles(distinct_polls(responses, delay), dedupe=False)
+    flat = feeds.flatten_vehicles(distinct_polls(responses), dedupe=False)
     cols = ["poll_id", "polled_at", "pos", *schemas.PING_FIELDS]
     return _file_sink(flat.select(*cols), output, checkpoint, trigger)
 
 
 def count_polls(responses: DataFrame, output: str, checkpoint: str,
-                trigger: Trigger = Trigger(), delay: str = "1 hour") -> StreamingQuery:
+                trigger: Trigger = Trigger()) -> StreamingQuery:
     """Vehicle records per poll, one row per distinct poll, written as polls land.
 
     Each micro-batch also reports its totals as the observed metrics
     ``poll_counts`` (polls, failed or empty polls, vehicles) in the query's
     progress, for monitoring without reading the output.
     """
-    counts = feeds.poll_counts(distinct_polls(responses, delay), dedupe=False)
+    counts = feeds.poll_counts(distinct_polls(responses), dedupe=False)
     counts = counts.observe("poll_counts", F.count(F.lit(1)).alias("polls"),
                             F.count(F.when(~F.col("ok") | (F.col("vehicles") == 0), 1)).alias("no_vehicles"),
                             F.sum("vehicles").alias("vehicles"))
@@ -142,12 +142,11 @@ def merge_changes(changed: DataFrame, output: str, keys: list[str], batch_id: in
     touched = F.col(partition_col).isin(known) if known else F.lit(False)
     if len(known) < len(parts):
         touched = touched | F.col(partition_col).isNull()
-    try:
+    both = new
+    if is_stored(spark, output):
         old = (spark.read.parquet(output).where(touched)
                .select(*cols).withColumn("_rank", F.lit(0)))
         both = new.unionByName(old)
-    except Exception:
-        both = new
     values = [c for c in cols if c not in keys]
     merged = (both.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), "_rank").alias("_v"))
@@ -226,14 +225,14 @@ def vehicle_speed(messages: DataFrame, output: str, checkpoint: str,
 
 
 def weather_enrich(responses: DataFrame, kept_weather: DataFrame, output: str, checkpoint: str,
-                   trigger: Trigger = Trigger(), delay: str = "1 hour") -> StreamingQuery:
+                   trigger: Trigger = Trigger()) -> StreamingQuery:
     """Attach the weather in effect at poll time to vehicle records as polls land.
 
     ``kept_weather`` is the thinned series (a static table). Each batch is
     joined with it by the batch as-of join; output partitions are per batch
     and replaced on a re-run of that batch.
     """
-    flat = feeds.flatten_vehicles(distinct_polls(responses, delay), dedupe=False).select(
+    flat = feeds.flatten_vehicles(distinct_polls(responses), dedupe=False).select(
         "poll_id", "pos", "vid", "polled_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -244,10 +243,10 @@ def weather_enrich(responses: DataFrame, kept_weather: DataFrame, output: str, c
 
 
 def feed_to_topic(responses: DataFrame, kept_weather: DataFrame, output: str, checkpoint: str,
-                  trigger: Trigger = Trigger(), delay: str = "1 hour",
+                  trigger: Trigger = Trigger(),
                   routes=config.POLLED_ROUTES) -> StreamingQuery:
     """The producer as a stream: each batch's polled elements published as keyed messages."""
-    flat = feeds.flatten_vehicles(distinct_polls(responses, delay), dedupe=False,
+    flat = feeds.flatten_vehicles(distinct_polls(responses), dedupe=False,
                                   keep_element=True)
     on_routes = route_filter(flat, routes)
 
