@@ -97,8 +97,8 @@ def tested(tokens: Column) -> Column:
         return rule
 
     def symbols(t: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), t["n"].cast("int")),
-                           lambda i: F.instr(t["alphabet"], F.substring(t["token"], i, F.lit(1))).cast("double"))
+        return F.transform(F.filter(F.split(t["token"], ""), lambda c: c != ""),
+                           lambda c: F.instr(t["alphabet"], c).cast("double"))
 
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
     neighbours = lambda t, rule: total(F.zip_with(
@@ -121,9 +121,8 @@ def tested(tokens: Column) -> Column:
         return 2.0 * tail(F.abs(changes - mean) / spread)
 
     def correlation(t: Column) -> Column:
-        mean = total(t["codes"]) / t["n"]
-        spread = total(F.transform(t["codes"], lambda c: (c - mean) * (c - mean)))
-        shared = neighbours(t, lambda a, b: (a - mean) * (b - mean))
+        spread = total(F.transform(t["codes"], lambda c: (c - t["mean"]) * (c - t["mean"])))
+        shared = neighbours(t, lambda a, b: (a - t["mean"]) * (b - t["mean"]))
         return F.when(spread == 0, 0.0).otherwise(
             2.0 * tail(F.abs(shared / spread + 1.0 / t["n"]) * F.sqrt(t["n"])))
 
@@ -140,7 +139,7 @@ def tested(tokens: Column) -> Column:
 
     full = extended(tokens, alphabet=pick(0), share=pick(1), n=lambda t: F.length(t["token"]).cast("double"),
                     k=lambda t: F.length(t["alphabet"]).cast("double"), codes=symbols, squares=squares,
-                    evenness=evenness, runs=runs, correlation=correlation, random=random, evidence=evidence)
+                    mean=lambda t: total(t["codes"]) / t["n"], evenness=evenness, runs=runs, correlation=correlation, random=random, evidence=evidence)
     return F.transform(full, lambda t: F.struct(t["start"], t["end"], t["random"], t["evidence"]))
 
 
