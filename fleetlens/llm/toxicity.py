@@ -25,7 +25,7 @@ PASSAGE = 32               # bytes, a few words
 PRIOR = 10.0               # neutral n-grams added to each average; steadies short passages
 SLICE = PASSAGE << 15      # bytes of a text that are handled at once
 
-SAMPLE = 1_500             # training texts for each label, at most
+SAMPLE = 1_000             # training texts for each label, at most
 SAMPLE_BYTES = 20_000      # longer texts aren't trained on
 STEPS = 60
 RATE = 5.0
@@ -77,12 +77,15 @@ def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """
     if len(np.unique(toxic)) < 2:
         return np.zeros(BUCKETS, np.float32), float(np.where(toxic.sum() > 0, 4.0, -4.0))
-    parts = [[np.concatenate(x) for x in zip(*n_grams(t))] for t in texts]
-    lengths = [int(p[1].max(initial=0)) + 1 for p in parts]
-    first = np.cumsum([0, *lengths])
-    buckets = np.concatenate([p[0] for p in parts])
-    passages = np.concatenate([p[1] + at for p, at in zip(parts, first)]).astype(np.int32)
-    del parts
+    # Four-byte numbers throughout: these two arrays are most of the memory taken.
+    buckets, passages, first = [], [], [0]
+    for text in texts:
+        found, places = (np.concatenate(x) for x in zip(*n_grams(text)))
+        buckets.append(found.astype(np.int32))
+        passages.append((places + first[-1]).astype(np.int32))
+        first.append(first[-1] + int(places.max(initial=0)) + 1)
+    buckets, passages, first = map(np.concatenate, (buckets, passages, [first]))
+    lengths = np.diff(first)
     number = np.bincount(passages, minlength=first[-1]) + PRIOR
     share = 0.5 / np.where(toxic == 1, toxic.mean(), 1 - toxic.mean()) / len(toxic)
 
@@ -98,7 +101,7 @@ def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
             chosen = np.zeros(first[-1])
             chosen[top] = 1.0
         else:
-            chosen = np.repeat(1.0 / np.array(lengths), lengths)
+            chosen = np.repeat(1.0 / lengths, lengths)
         at = np.add.reduceat(means * chosen, first[:-1]) + intercept
         error = (1.0 / (1.0 + np.exp(-np.clip(at, -30, 30))) - toxic) * share
         each = np.repeat(error, lengths) * chosen / number
