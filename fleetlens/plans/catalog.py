@@ -25,6 +25,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "vehicle_daily_summary": topic.vehicle_daily_summary,
     "hourly_fleet_activity": topic.hourly_fleet_activity,
     "feed_latency": topic.feed_latency,
+    "route_delayed_share": topic.route_delayed_share,
     "reject_summary": topic.reject_summary,
     "route_speed_from_topic": topic.route_speed_from_topic,
     "route_speed_without_repeats": topic.route_speed_without_repeats,

@@ -20,7 +20,7 @@ from fleetlens.operators.sequence_ordinal import with_running_total
 from fleetlens.operators.validate import VALID_COLUMNS, classify_pings, reject_rows, valid_pings
 from fleetlens.session import new_location
 from fleetlens.sources.tables import read_table
-from fleetlens.sources.topic import decode_pings
+from fleetlens.sources.topic import JSON_OPTIONS, decode_pings
 
 
 def messages(spark: SparkSession, tables: str, for_parsing: bool = False) -> DataFrame:
@@ -208,6 +208,19 @@ def feed_latency(spark: SparkSession, tables: str) -> DataFrame:
                  F.max(lag_s).alias("max_lag_s")))
 
 
+def route_delayed_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of valid pings that the feed flags as delayed, per route and hour.
+
+    Only a JSON true or false in the ping's ``dly`` member counts; pings
+    without one are left out.
+    """
+    v = valid(spark, tables).withColumn("late", F.from_json("value", "dly boolean", JSON_OPTIONS)["dly"])
+    return (v.where("late is not null")
+            .groupBy(epoch_floor(F.col("event_time"), 3600).alias("hour"), "rt")
+            .agg(F.count(F.lit(1)).alias("pings"), F.count(F.when(F.col("late"), 1)).alias("delayed"))
+            .withColumn("delayed_share", F.col("delayed") / F.col("pings")))
+
+
 def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected messages per broker hour and reason, with the hour's message count."""
     c = classified(spark, tables)

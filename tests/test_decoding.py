@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from fleetlens.plans.topic import route_delayed_share
 from fleetlens.sources.topic import decode_pings
 
 # Made-up message texts, most of them deliberately broken.
@@ -38,3 +39,14 @@ def test_only_whole_date_times_are_production_times(spark):
     rows = decoded(spark, ['{"timestamp_produced":"12:30"}', '{"timestamp_produced":"2024-03-04"}',
                            '{"timestamp_produced":"2024-03-04T12:30:00"}'])
     assert [r.timestamp_produced for r in rows] == [None, None, datetime(2024, 3, 4, 12, 30)]
+
+
+def test_only_json_booleans_flag_a_delay(spark, scratch):
+    flags = ["true", "true", "false", '"true"', "null", "1"]
+    texts = [ping_text.replace("FLAG", f) for f in flags for ping_text in [
+        '{"vid":"1","tmstmp":"20240304 10:05","lat":"41.9","lon":"-87.6","rt":"9","dly":FLAG}']]
+    rows = [(i, datetime(2024, 3, 4, 10, 6), "1", t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "seq long, broker_ts timestamp, key string, value string").write.parquet(
+        f"{scratch}/ping_messages.parquet")
+    got = route_delayed_share(spark, scratch).collect()
+    assert [(r.rt, r.pings, r.delayed, r.delayed_share) for r in got] == [("9", 3, 2, 2 / 3)]
