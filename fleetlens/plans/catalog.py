@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlens.plans import feed, history, jobs, live, streams, topic
+from fleetlens.plans import feed, history, jobs, live, streams, topic, trips
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     "ping_decode": topic.ping_decode,
@@ -69,6 +69,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "weather_outages": feed.weather_outages,
     "poll_to_topic": feed.poll_to_topic,
     "landed_feed_to_history": feed.landed_feed_to_history,
+    "stop_waiting_times": trips.stop_waiting_times,
+    "delay_risk_map": trips.delay_risk_map,
+    "route_delay_report": trips.route_delay_report,
+    "arrival_prediction": trips.arrival_prediction,
+    "weather_delay_prediction": trips.weather_delay_prediction,
     "stream_vehicle_flatten": streams.stream_vehicle_flatten,
     "stream_poll_counts": streams.stream_poll_counts,
     "stream_rejects": streams.stream_rejects,
@@ -77,6 +82,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "stream_vehicle_speed": streams.stream_vehicle_speed,
     "stream_process_ping_topic": streams.stream_process_ping_topic,
     "stream_live_view": streams.stream_live_view,
+    "stream_trip_status": streams.stream_trip_status,
     "stream_weather_enrich": streams.stream_weather_enrich,
     "stream_feed_to_topic": streams.stream_feed_to_topic,
 }

@@ -78,10 +78,19 @@ def stream_route_speed(spark: SparkSession, tables: str, location: str | None =
 
 def stream_vehicle_speed(spark: SparkSession, tables: str, location: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
-    """Per-vehicle speed and fence flag on the topic stream, state kept in the checkpoint."""
+    """Per-vehicle speed and fence flag on the topic stream, continued from each vehicle's saved fix."""
     out, ckpt = _paths(spark, "stream-speed", location)
     _run(S.vehicle_speed(_source(spark, tables, "ping_messages", files_per_batch), out, ckpt))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def stream_trip_status(spark: SparkSession, tables: str, location: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Where each trip's vehicle is and how late it runs, kept current as both streams land."""
+    out, ckpt = _paths(spark, "stream-trip-status", location)
+    _run(S.trip_status(_source(spark, tables, "trip_positions", files_per_batch),
+                       _source(spark, tables, "stop_calls", files_per_batch), out, ckpt))
+    return spark.read.parquet(out).drop("trips")
 
 
 def _processed(spark: SparkSession, tables: str, location: str | None, files_per_batch,

@@ -103,3 +103,31 @@ SPEED_STATE = T.StructType([
     T.StructField("lon", _D),
     T.StructField("epoch_s", T.LongType()),
 ])
+
+STOPS = T.StructType([
+    T.StructField("stop_id", T.LongType()),
+    T.StructField("route_id", _S),
+    T.StructField("direction_id", _S),
+    T.StructField("stop_order", T.IntegerType()),
+    T.StructField("stop_name", _S),
+    T.StructField("latitude", _D),
+    T.StructField("longitude", _D),
+])
+
+STOP_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("vehicle_id", _S),
+    T.StructField("stop_id", T.LongType()),
+    T.StructField("scheduled_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+TRIP_POSITIONS = T.StructType([
+    T.StructField("position_id", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("vehicle_id", _S),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("latitude", _D),
+    T.StructField("longitude", _D),
+])

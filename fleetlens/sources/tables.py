@@ -17,6 +17,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "bus_history": schemas.BUS_HISTORY,
     "live_snapshot": schemas.LIVE_VIEW,
     "speed_state": schemas.SPEED_STATE,
+    "stops": schemas.STOPS,
+    "stop_calls": schemas.STOP_CALLS,
+    "trip_positions": schemas.TRIP_POSITIONS,
 }
 
 

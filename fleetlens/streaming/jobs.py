@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import config, schemas
-from fleetlens.functions import epoch_floor, geofence
+from fleetlens.functions import epoch_floor
 from fleetlens.operators import history as H
 from fleetlens.operators import live as L
-from fleetlens.operators.motion import speed_columns
+from fleetlens.operators.motion import next_state, vehicle_motion
 from fleetlens.operators.validate import REJECT_REASONS, classify_pings, reject_rows, valid_pings
 from fleetlens.operators.weather import attach_weather
 from fleetlens.operators.producer import build_messages, route_filter
-from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state
+from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state, stage, write_state
 from fleetlens.plans.jobs import process_topic as run_batch
+from fleetlens.session import new_location
 from fleetlens.sources import feeds
 from fleetlens.sources.tables import is_stored
 from fleetlens.sources.topic import decode_pings
 
+# Consecutive trip ids that share a partition of the stored trip status.
+TRIPS_PER_PART = 100_000
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -180,48 +184,58 @@ def route_speed(history_rows: DataFrame, output: str, checkpoint: str,
 
 
 def vehicle_speed(messages: DataFrame, output: str, checkpoint: str,
-                  trigger: Trigger = Trigger(), fence: config.Fence = config.DOWNTOWN) -> StreamingQuery:
-    """Speed and fence flag of every valid ping, emitted in the batch of its message.
+                  trigger: Trigger = Trigger(), fence: config.Fence = config.DOWNTOWN,
+                  chunk_rows: int = config.SEQUENCE_CHUNK_ROWS, compact_every: int = 20) -> StreamingQuery:
+    """Speed and fence flag of every valid ping, written with the batch of its message.
+
+    Each vehicle's last fix is kept in a table beside ``output``. A batch takes
+    the fixes of its own vehicles from there, and a vehicle that sends most of a
+    batch is cut into runs of at most ``chunk_rows`` messages. A late or repeated
+    ping gets 0.0 and still becomes the fix the next speed is measured from.
+    """
+    saved = f"{output}-state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fixes = stage(valid_pings(classify_pings(decode_pings(batch))).select(
+            "seq", "vid", "rt", "lat", "lon", "event_time"), new_location(spark, "speed-batch"))
+        state = read_state(spark, saved, batch_id)
+        if state is not None:
+            state = state.join(fixes.select("vid").distinct(), "vid", "left_semi")
+        moved = vehicle_motion(fixes, chunk_rows, state=state, fence=fence)
+        _replace_batch(moved.select("seq", "vid", "rt", "event_time", "dt_s", "speed", "inside"), output, batch_id)
+        write_state(next_state(fixes, state), saved, batch_id, "delta")
+        if compact_every and batch_id > 0 and batch_id % int(compact_every) == 0:
+            compact_state(spark, saved, batch_id)
+
+    return _batch_sink(messages, checkpoint, trigger, write)
+
+
+def trip_status(positions: DataFrame, calls: DataFrame, output: str, checkpoint: str,
+                trigger: Trigger = Trigger()) -> StreamingQuery:
+    """One row per trip, kept current: its latest position, last stop and delay there.
 
-    Each vehicle's last fix lives in the state store (checkpointed, never
-    expired). Within a batch a vehicle's pings are sorted by ``seq`` after
-    the stored fix, so a late or repeated ping gets 0.0 and still becomes
-    the fix the next speed is measured from.
+    Positions and arrivals form one stream with a running maximum per trip
+    and side, without a watermark, so a late row never replaces a later one.
+    Each batch merges the trips it changed into the result table, stored by
+    ranges of trip ids, of which only those touched are rewritten.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    valid = valid_pings(classify_pings(decode_pings(messages)))
-    fixes = valid.select("seq", "vid", "rt", "lat", "lon",
-                         F.unix_micros("event_time").alias("_et"))
-    out_schema = ("seq long, vid string, rt string, lat double, lon double, _et long, "
-                  "prev_seq long, prev_lat double, prev_lon double, _prev_et long")
-    state_schema = "seq long, lat double, lon double, et long"
-
-    def chain(key, batches, state):
-        import pandas as pd
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        pdf = pdf.reset_index(drop=True)
-        head = tuple(state.get) if state.exists else (None, None, None, None)
-        out = pdf.copy()
-        out["prev_seq"] = pd.array([head[0], *pdf["seq"].tolist()[:-1]], dtype="Int64")
-        out["prev_lat"] = pd.array([head[1], *pdf["lat"].tolist()[:-1]], dtype="Float64")
-        out["prev_lon"] = pd.array([head[2], *pdf["lon"].tolist()[:-1]], dtype="Float64")
-        out["_prev_et"] = pd.array([head[3], *pdf["_et"].tolist()[:-1]], dtype="Int64")
-        last = pdf.iloc[-1]
-        state.update((int(last["seq"]), float(last["lat"]), float(last["lon"]), int(last["_et"])))
-        yield out[["seq", "vid", "rt", "lat", "lon", "_et", "prev_seq", "prev_lat", "prev_lon",
-                   "_prev_et"]]
-
-    chained = (fixes.groupBy("vid")
-               .applyInPandasWithState(chain, out_schema, state_schema, "append",
-                                       GroupStateTimeout.NoTimeout))
-    measured = chained.select(
-        "seq", "vid", "rt", "lat", "lon", "prev_seq", "prev_lat", "prev_lon",
-        F.timestamp_micros("_et").alias("event_time"),
-        F.timestamp_micros("_prev_et").alias("prev_event_time"))
-    result = measured.select("seq", "vid", "rt", "event_time", *speed_columns(),
-                             geofence(F.col("lat"), F.col("lon"), fence).alias("inside"))
-    return _file_sink(result, output, checkpoint, trigger)
+    where = F.struct("timestamp", "position_id", "latitude", "longitude")
+    stop = F.struct("arrived_at", "call_id", "stop_id", "scheduled_at")
+    events = (positions.where("latitude is not null and longitude is not null")
+              .select("trip_id", where.alias("position"))
+              .unionByName(calls.where("arrived_at is not null").select("trip_id", stop.alias("arrival")),
+                           allowMissingColumns=True))
+    latest = events.groupBy("trip_id").agg(F.max("position").alias("p"), F.max("arrival").alias("a"))
+    delay = (F.unix_micros("a.arrived_at") - F.unix_micros("a.scheduled_at")) / F.lit(1e6)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("trip_id", F.col("p.timestamp").alias("position_at"), "p.latitude", "p.longitude",
+                            F.col("a.stop_id").alias("last_stop_id"), "a.arrived_at", delay.alias("delay_s"),
+                            F.floor(F.col("trip_id") / TRIPS_PER_PART).cast("long").alias("trips"))
+        merge_changes(rows, output, ["trip_id"], batch_id, partition_col="trips")
+
+    return _batch_sink(latest, checkpoint, trigger, write, mode="update")
 
 
 def weather_enrich(responses: DataFrame, kept_weather: DataFrame, output: str, checkpoint: str,

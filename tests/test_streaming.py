@@ -71,7 +71,7 @@ def run_twice(spark, scratch, name, order_col, start_job, scale=SCALE):
 
 def test_stream_vehicle_speed_equals_batch(spark, scratch):
     run_twice(spark, scratch, "ping_messages", "seq",
-              lambda src: S.vehicle_speed(src, f"{scratch}/out", f"{scratch}/ckpt"))
+              lambda src: S.vehicle_speed(src, f"{scratch}/out", f"{scratch}/ckpt", chunk_rows=20, compact_every=2))
     got = spark.read.parquet(f"{scratch}/out").select("seq", "vid", "rt", "event_time", "dt_s",
                                                        "speed", "inside")
     assert_same_rows(got.collect(), topic.vehicle_speed(spark, SCALE).collect())
