@@ -5,15 +5,19 @@ runs. Any other long token is tested as a string of symbols from the smallest
 encoding that holds it: chi-squared for even use of the alphabet, the number
 of runs of low and high symbols, and the correlation of neighbours. A token
 that passes looks random. Ordinary words can pass too if they are short, so
-the probability of the token under ordinary text is bounded as well, and the
-false-discovery rate over all tokens of similar length is kept below a limit:
-short tokens need, and can rarely give, as much evidence as long ones.
+the probability of the token under ordinary text is bounded as well: by its
+letters and their repeats, and by how its neighbouring symbols follow each
+other, where digits among letters, changes of case and rare pairs of letters
+speak against words. The false-discovery rate over all tokens of similar
+length is kept below a limit.
 
 Everything runs as DataFrame expressions on the text's own row.
 """
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,23 @@ ALPHABETS = (
     ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1.0),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 1.0),
 )
+SYMBOLS = ALPHABETS[-1][0]
+
+# How ordinary long tokens (words, names in code, paths) go on: from a lower-case letter, a capital,
+# a digit or a separator to each of these.
+KINDS_OF_SYMBOL = "aA0-"
+MOVES = ((0.80, 0.06, 0.05, 0.09), (0.45, 0.40, 0.08, 0.07), (0.12, 0.08, 0.68, 0.12), (0.60, 0.17, 0.18, 0.05))
+# For each letter from a to z, how rare every next letter is in English, German, French and Spanish:
+# minus three times the decimal logarithm of its share.
+RARITY = (
+    "94448647466343957333458868 37782878339248489356498948 39683992494589289473599989 38851888389688389667488879 "
+    "46445566477442857234667487 38883379199487289445499968 48791877298563569356399979 28881887399465499454599988 "
+    "55343548987442366433859696 49970988789999289989499999 37972669399594289733598987 37752769299388368754478959 "
+    "24882989298737339867599999 47433538495674378743458976 84547568687432648233365888 29563676599389349363399979 "
+    "99999999999899989999099999 36551747395645478444566956 48472764396768447832477958 38572783298778369345597856 "
+    "55563568489342749333969689 29991989399989299678899999 38982893299694399378599899 48373796299877629882699589 "
+    "47674779498534239933686979 38881898497698588984285977"
+).split()
 PAIR_RATE = 0.065          # chance that two letters of ordinary text are equal
 LEAST_RANDOM = 0.001       # combined probability below which a token isn't random
 LENGTHS = (32, 64)         # limits between the length classes of the discovery control
@@ -46,6 +67,24 @@ FALSE_SHARE = 0.01         # expected share of ordinary tokens among those repor
 MOST_EVIDENCE = 30         # powers of ten of evidence that are told apart
 
 
+def steps() -> list[float]:
+    """Decimal logarithm of the chance that ordinary text goes from one of ``SYMBOLS`` to another, row by row."""
+    shares = [[10 ** (-int(n) / 3) for n in row] for row in RARITY]
+    kind = lambda c: KINDS_OF_SYMBOL.index("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-")
+    place = lambda c: ord(c.lower()) - ord("a")
+
+    def chance(a: str, b: str) -> float:
+        if not b.isalpha():
+            within = 1 / 10 if b.isdigit() else 1 / 4
+        elif not a.isalpha() or (a.islower() and b.isupper()):
+            within = 1 / 26        # a new word
+        else:
+            within = shares[place(a)][place(b)] / sum(shares[place(a)])
+        return MOVES[kind(a)][kind(b)] * within
+
+    return [round(log10(chance(a, b)), 3) for a in SYMBOLS for b in SYMBOLS]
+
+
 def placed(text: Column, pattern: str, groups: tuple[int, ...] = ()) -> Column:
     """Matches of ``pattern`` as structs of start, end (code points) and the given groups.
 
@@ -86,8 +125,14 @@ def tested(tokens: Column) -> Column:
     """``tokens`` (start, end, token) with ``random``, whether the battery passes, and ``evidence``.
 
     ``evidence`` is a lower bound of minus the decimal logarithm of the
-    probability that ordinary text gives such a token.
+    probability that ordinary text gives such a token. It is the better of two
+    bounds. One counts letters and their repeats. The other is how many times
+    likelier the token is as random symbols than as ordinary text; ordinary
+    text reaches a ratio of r with a probability of at most 1 / r.
     """
+    # One constant, so that it is read once and not for every token.
+    follows = F.split(F.lit(" ".join(map(str, steps()))), " ").cast("array<double>")
+
     def pick(what: int):
         def rule(t: Column) -> Column:
             out = F.when(F.lit(False), F.lit(ALPHABETS[0][what]))
@@ -96,13 +141,13 @@ def tested(tokens: Column) -> Column:
             return out.otherwise(F.lit(ALPHABETS[-1][what]))
         return rule
 
-    def symbols(t: Column) -> Column:
-        return F.transform(F.filter(F.split(t["token"], ""), lambda c: c != ""),
-                           lambda c: F.instr(t["alphabet"], c).cast("double"))
+    def symbols(alphabet):
+        return lambda t: F.transform(F.filter(F.split(t["token"], ""), lambda c: c != ""),
+                                     lambda c: F.instr(alphabet(t), c).cast("double"))
 
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    neighbours = lambda t, rule: total(F.zip_with(
-        F.slice(t["codes"], F.lit(1), t["n"].cast("int") - 1), F.slice(t["codes"], F.lit(2), t["n"].cast("int") - 1), rule))
+    neighbours = lambda t, rule, codes="codes": total(F.zip_with(
+        F.slice(t[codes], F.lit(1), t["n"].cast("int") - 1), F.slice(t[codes], F.lit(2), t["n"].cast("int") - 1), rule))
 
     def squares(t: Column) -> Column:
         return total(F.transform(F.sequence(F.lit(1), t["k"].cast("int")), lambda i: F.pow(
@@ -135,10 +180,14 @@ def tested(tokens: Column) -> Column:
         expected = PAIR_RATE * t["n"] * (t["n"] - 1.0) / 2.0
         missing = F.greatest(expected - (t["squares"] - t["n"]) / 2.0, F.lit(0.0))
         letters = missing * missing / (4.0 * expected) - t["n"] * F.log(t["share"])
-        return F.least(F.floor(letters / F.log(F.lit(10.0))), F.lit(MOST_EVIDENCE)).cast("int")
+        ordinary = neighbours(t, lambda a, b: F.get(follows, ((a - 1) * len(SYMBOLS) + b - 1).cast("int")), "places")
+        # Any of the alphabets could have been the source.
+        ratio = -(t["n"] - 1.0) * F.log10(t["k"]) - log10(len(ALPHABETS)) - ordinary
+        return F.least(F.floor(F.greatest(letters / F.log(F.lit(10.0)), ratio)), F.lit(MOST_EVIDENCE)).cast("int")
 
     full = extended(tokens, alphabet=pick(0), share=pick(1), n=lambda t: F.length(t["token"]).cast("double"),
-                    k=lambda t: F.length(t["alphabet"]).cast("double"), codes=symbols, squares=squares,
+                    k=lambda t: F.length(t["alphabet"]).cast("double"), codes=symbols(lambda t: t["alphabet"]),
+                    places=symbols(lambda t: F.lit(SYMBOLS)), squares=squares,
                     mean=lambda t: total(t["codes"]) / t["n"], evenness=evenness, runs=runs, correlation=correlation, random=random, evidence=evidence)
     return F.transform(full, lambda t: F.struct(t["start"], t["end"], t["random"], t["evidence"]))
 

@@ -121,6 +121,19 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert [clean[20], clean[21]] == [f"see {w} here" for w in words]
 
 
+@pytest.mark.parametrize("length", [24, 32, 40])
+def test_single_random_keys_are_found_among_many_ordinary_tokens(spark, length):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = "".join(random.Random(length).choices(letters, k=length))  # made-up credential
+    parts = "news article archive summer garden market update report windows guide review public history letter".split()
+    draw = random.Random(1)
+    join = lambda words: draw.choice(["/".join, "_".join, "-".join, lambda w: "".join(x.title() for x in w)])(words)
+    words = [join(draw.choices(parts, k=length // 5 + 1)) + draw.choice(["", "/2024/03", "-17"]) for _ in range(3000)]
+    df = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate([key, *words])], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact(df).collect()}
+    assert clean == {0: "see [secret] here"} | {i: f"see {w} here" for i, w in enumerate(words, 1)}
+
+
 def test_known_secrets_are_cut_out_whole(spark):
     texts = ['é password = "abcdef12" x', "token: abc", "AKIA" + "Z9" * 8 + " " + "0f" * 12]  # made-up credentials
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
