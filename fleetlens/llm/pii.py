@@ -41,12 +41,26 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMN
 CLASS_OF = {c: (letters, at) for letters in CLASSES for at, c in enumerate(letters)}
 
 NAME = "|".join(sorted(NAMES, key=len, reverse=True))
+# With a country code, any grouping of 8 to 15 digits; without one, the groupings of the corpus languages.
+PHONE = r"""
+    (?<![\w.+])(?:\+|00)[1-9](?:[ ./()-]{0,3}\d){7,14}(?![\w-])
+  | (?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])
+  | (?<![\w.,+-])(?:
+        [2-9]\d{9}                                                     # North America, without separators
+      | 0[1-9](?:[ .-]?\d\d){4}                                        # France
+      | (?=(?:\D{0,3}\d){8})(?:\(0[1-9]\d{1,4}\)[ ]?|0[1-9]\d{1,4}(?:[ ]?[/-][ ]?|[ ]))\d{2,8}(?:[ -]\d{1,6}){0,3}
+      | 0[1-9]\d{8,10}                                                 # Germany, with separators and without
+      | [6-9]\d\d(?:[ .-]?\d\d){3} | [89]\d[ .-]\d{3}(?:[ .-]\d\d){2}    # Spain
+    )(?![\w-]|[.,]\d)"""
+# The country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[1-9]\d\d)|0|")
+
 FOUND = re.compile(rf"""
     (?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}})
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))
   | (?P<card>(?<![\w.-])\d{{4}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{3,4}}(?![\w-]))
   | (?P<number>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-  | (?P<phone>(?<![\w.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?![\w-]))
+  | (?P<phone>{PHONE})
   | (?P<person>(?<!\w)(?:(?:Mr|Mrs|Ms|Dr)\.?[ ][^\W\d_a-z]\w+(?:[ ][^\W\d_a-z]\w+)?|(?:{NAME})[ ][^\W\d_a-z]\w+))
 """, re.X)
 # Every kind but a person holds one of these; most texts are then left without a full search.
@@ -105,8 +119,8 @@ def card(text: str, key: bytes) -> str:
 
 
 def phone(text: str, key: bytes) -> str:
-    """Another number under the same country code, in the same format."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
+    """Another number under the same country code or leading zero, in the same format."""
+    code = COUNTRY.match(text)[0]
     each = iter(letters(re.sub(r"\D", "", text[len(code):]), key))
     return code + re.sub(r"\d", lambda _: next(each), text[len(code):])
 

@@ -252,6 +252,21 @@ def test_surrogates_keep_format_and_stay_apart():
     assert len({pii.email(v, key) for v in values}) == len(values)
 
 
+@pytest.mark.parametrize("number", [
+    "+15551234567", "5551234567", "+49 30 12345678", "+33 1 23 45 67 89", "0033 1 23 45 67 89", "+49 (0)30 123456-78",
+    "01 23 45 67 89", "030 12345678", "0171/1234567", "(089) 123456", "01701234567", "612 34 56 78", "91 123 45 67", "612345678"])
+def test_phone_numbers_of_all_corpus_languages_are_replaced(number):
+    text, found = pii.replaced(f"a {number}, b", b"k" * 32)  # made-up numbers
+    assert [(k, v) for k, v, _ in found] == [("phone", number)] and number not in text
+    assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"a {number}, b")
+    assert text.startswith("a " + pii.COUNTRY.match(number)[0])
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "on 2024-03-05 or 05.03.2024 at 12:30:15, 1,234,567.89 of 1709600000 and 3.14159265358"
+    assert pii.replaced(text, b"k" * 32) == (text, [])
+
+
 def test_licence_names_inside_notices_count_once():
     row = licenses.scanned("Licensed under the Apache License, Version 2.0. See the MIT licence. Or CC-BY 4.0")
     assert row[1:6] == (2, 3, 13, "apache,cc-by", "apache,apache-2.0,cc-by,cc-by-4.0")
