@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,52 @@ ROUNDS = 8
 
 # Given names by script and gender, as many in each list as to hide one well.
 GIVEN = (
-    "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Mark Paul Steven",
-    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Sandra Ashley Emily Donna",
+    "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Mark "
+    "Paul Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Jason Edward Jeffrey Ryan Jacob "
+    "Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander "
+    "Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Peter "
+    "Kyle Noah Ethan Jeremy Christian Walter Keith Austin Roger Terry Sean Gerald Carl Dylan Harold "
+    "Jordan Jesse Bryan Lawrence Arthur Gabriel Bruce Logan Albert Willie Alan Eugene Russell Vincent "
+    "Philip Bobby Johnny Bradley Christopher Donald Ralph Roy Louis Liam Oliver Oscar Harry Simon Martin "
+    "Ian Graham Stuart Neil Colin Craig Derek Trevor Hugh Leo Lucas Mason Elijah Owen Caleb Isaac Connor "
+    "Evan Luke Max Felix Hans Klaus Jürgen Günter Wolfgang Dieter Manfred Uwe Heinz Helmut Gerhard Werner "
+    "Horst Bernd Rainer Matthias Stefan Andreas Markus Sebastian Tobias Florian Jan Jens Lars Sven "
+    "Torsten Thorsten Ralf Rolf Karl Kurt Fritz Friedrich Heinrich Johannes Jonas Lukas Moritz Niklas "
+    "Philipp Dirk Holger Jörg Kai Olaf Axel Christoph Maximilian Jean Pierre Michel André Philippe Alain "
+    "Jacques Bernard Marcel René Roland Christophe Nicolas Laurent Frédéric Sébastien Julien Olivier "
+    "Thierry Pascal Éric Stéphane Guillaume Antoine François Gérard Claude Yves Guy Denis Hervé Didier "
+    "Bruno Luc Mathieu Maxime Romain Thibault Étienne Rémi Hugo Théo Émile Henri Antonio José Manuel "
+    "Francisco Juan Javier Carlos Jesús Alejandro Miguel Rafael Pedro Ángel Pablo Sergio Fernando Jorge "
+    "Luis Alberto Álvaro Diego Adrián Raúl Enrique Ramón Vicente Iván Rubén Óscar Andrés Joaquín Santiago "
+    "Eduardo Víctor Roberto Mario Jaime Ignacio Marcos Salvador Ricardo Emilio Julio Guillermo Tomás "
+    "Agustín Gonzalo Mohammed Muhammad Mohamed Ahmed Ali Omar Hassan Ibrahim Mustafa Mehmet Yusuf Raj "
+    "Amit Sanjay Vijay Ravi Arjun Hiroshi Kenji Wei",
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Sandra Ashley "
+    "Emily Donna Betty Margaret Kimberly Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon "
+    "Laura Cynthia Dorothy Amy Kathleen Angela Shirley Emma Brenda Pamela Nicole Anna Samantha Katherine "
+    "Christine Debra Rachel Carolyn Janet Maria Olivia Heather Helen Catherine Diane Julie Victoria Joyce "
+    "Lauren Kelly Christina Ruth Joan Virginia Judith Evelyn Hannah Andrea Megan Cheryl Jacqueline "
+    "Madison Teresa Abigail Sophia Martha Sara Gloria Janice Kathryn Ann Anne Isabella Judy Charlotte "
+    "Julia Alice Denise Frances Danielle Marilyn Natalie Beverly Diana Brittany Theresa Kayla Alexis "
+    "Doris Lori Tiffany Rose Grace Amelia Mia Ava Ella Lily Chloe Lucy Sophie Jane Claire Fiona Gillian "
+    "Hazel Eleanor Molly Zoe Leah Audrey Ursula Monika Petra Sabine Renate Helga Karin Brigitte Ingrid "
+    "Erika Gisela Gabriele Susanne Birgit Heike Martina Angelika Claudia Silke Kerstin Anja Katrin Katja "
+    "Tanja Nadine Stefanie Melanie Daniela Christa Elke Ute Jutta Heidi Hannelore Inge Ilse Gerda Frieda "
+    "Greta Johanna Lena Lea Leonie Marie Franziska Katharina Annika Silvia Anke Antje Doreen Nathalie "
+    "Isabelle Sylvie Françoise Monique Valérie Sandrine Véronique Céline Chantal Stéphanie Aurélie Émilie "
+    "Camille Léa Manon Chloé Inès Juliette Élodie Hélène Martine Dominique Florence Corinne Pauline "
+    "Mathilde Margaux Delphine Virginie Caroline Geneviève Élise Amélie Odile Simone Carmen Josefa Isabel "
+    "Dolores Pilar Ana Cristina Antonia Francisca Mercedes Rosa Lucía Marta Elena Concepción Raquel "
+    "Manuela Rosario Juana Beatriz Encarnación Nuria Irene Montserrat Rocío Mónica Alba Alicia Ángela "
+    "Sonia Marina Susana Yolanda Natalia Margarita María Eva Inmaculada Paula Sofía Fátima Aisha Fatima "
+    "Leila Zeynep Ayşe Priya Anita Sunita Yuki Mei",
     "Александр Дмитрий Сергей Андрей Алексей Михаил Иван Николай Павел Виктор Игорь Олег Юрий Антон Роман Максим",
     "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия Дарья Ксения Вера Галина Людмила Нина",
     "Γιώργος Δημήτρης Νίκος Κώστας Γιάννης Παναγιώτης Βασίλης Χρήστος Αθανάσιος Μιχάλης Σπύρος Πέτρος Θωμάς Ηλίας Μάριος Λουκάς",
     "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Κωνσταντίνα Παρασκευή Άννα Ιωάννα Χριστίνα Ευαγγελία Φωτεινή Ειρήνη",
 )
+TITLES = frozenset("""Mr Mrs Ms Miss Dr Prof Professor Sir Madam Herr Herrn Frau Fräulein M Mme Mlle Monsieur Madame
+    Mademoiselle Maître Sr Sra Srta Señor Señora Señorita Don Doña""".split())
 NAMES = {name: (tuple(names.split()), at) for names in GIVEN for at, name in enumerate(names.split())}
 
 # Letters that may stand for each other.
@@ -40,7 +79,24 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMN
            "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 CLASS_OF = {c: (letters, at) for letters in CLASSES for at, c in enumerate(letters)}
 
-NAME = "|".join(sorted(NAMES, key=len, reverse=True))
+def one_of(words: Iterable[str]) -> str:
+    """A pattern for any of ``words``, grouped by first letter so that few are tried at each place."""
+    groups: dict[str, list[str]] = {}
+    for word in sorted(words, key=len, reverse=True):
+        groups.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in groups.items())
+
+
+# A word that starts with a capital, or with a letter of a script without case.
+SMALL = "".join(c for c in map(chr, range(0x80, 0x2000)) if c.islower())
+CAPITAL = rf"[^\W\d_a-z{SMALL}]"
+WORD = rf"{CAPITAL}(?:['’]{CAPITAL})?\w+(?:-{CAPITAL}\w+)*"
+BETWEEN = rf"(?:{CAPITAL}\.[ ]|(?:van|von|der|den|zu|de|del|la|las|los|du|di|da|le)[ ]){{0,3}}"
+NAME = rf"(?={CAPITAL})(?:{one_of(NAMES)})(?!\w)"
+TITLE = rf"(?={CAPITAL})(?:M\.|(?:{one_of(TITLES - {'M'})})(?!\w)\.?)"
+PERSON = rf"""(?<!\w)(?:
+        (?:{TITLE}[ ])+{BETWEEN}{WORD}(?:[ ]{BETWEEN}{WORD})?
+      | {NAME}(?:[ -]{NAME})*[ ]{BETWEEN}{WORD})"""
 # With a country code, any grouping of 8 to 15 digits; without one, the groupings of the corpus languages.
 PHONE = r"""
     (?<![\w.+])(?:\+|00)[1-9](?:[ ./()-]{0,3}\d){7,14}(?![\w-])
@@ -61,10 +117,10 @@ FOUND = re.compile(rf"""
   | (?P<card>(?<![\w.-])\d{{4}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{3,4}}(?![\w-]))
   | (?P<number>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
   | (?P<phone>{PHONE})
-  | (?P<person>(?<!\w)(?:(?:Mr|Mrs|Ms|Dr)\.?[ ][^\W\d_a-z]\w+(?:[ ][^\W\d_a-z]\w+)?|(?:{NAME})[ ][^\W\d_a-z]\w+))
+  | (?P<person>{PERSON})
 """, re.X)
 # Every kind but a person holds one of these; most texts are then left without a full search.
-HINT = re.compile(rf"@|\d[ .)-]?\(?\d|(?:Mr|Mrs|Ms|Dr)\b|{NAME}")
+HINT = re.compile(rf"@|\d[ ./()-]{{0,3}}\d|(?<!\w)(?:{TITLE}|{NAME})[ -]")
 
 
 def permuted(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -136,15 +192,22 @@ def email(text: str, key: bytes) -> str:
 
 
 def person(text: str, key: bytes) -> str:
-    """Title kept; each name is replaced by itself, so short and full forms still agree."""
-    def name(word: str) -> str:
-        if word.rstrip(".") in ("Mr", "Mrs", "Ms", "Dr"):
+    """Titles and particles kept; each name is replaced by itself, so short and full forms still agree."""
+    def name(match: re.Match) -> str:
+        word = match[0]
+        if word in TITLES or word[0].islower():
             return word
         if word in NAMES:
             names, at = NAMES[word]
-            return names[permuted([0, at], [1, len(names)], key)[1]]
+            # By at least one place, so that no name stands for itself.
+            return names[(at + 1 + permuted([0, 0], [1, len(names) - 1], key)[1]) % len(names)]
         return letters(word, key)
-    return " ".join(map(name, text.split(" ")))
+    return re.sub(r"\w+", name, text)
+
+
+def name_parts(text: str) -> set[str]:
+    """The names in a person's full name, without titles, particles and initials."""
+    return {w for w in re.findall(r"\w+", text) if len(w) > 1 and w not in TITLES and not w[0].islower()}
 
 
 RULES: dict[str, Callable[[str, bytes], str]] = {
@@ -152,17 +215,30 @@ RULES: dict[str, Callable[[str, bytes], str]] = {
 
 
 def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
-    """``text`` with surrogates, and what was replaced: (kind, value, surrogate)."""
+    """``text`` with surrogates, and what was replaced: (kind, value, surrogate).
+
+    Parts of a person's name are replaced wherever they stand alone in the text.
+    """
     if not HINT.search(text):
         return text, []
     found: list[tuple[str, str, str]] = []
 
-    def swap(match: re.Match) -> str:
-        new = RULES[match.lastgroup](match[0], hashlib.blake2b(key + match.lastgroup.encode()).digest())
-        found.append((match.lastgroup, match[0], new))
+    def swap(kind: str, value: str) -> str:
+        new = RULES[kind](value, hashlib.blake2b(key + kind.encode()).digest())
+        found.append((kind, value, new))
         return new
 
-    return FOUND.sub(swap, text), found
+    matches = list(FOUND.finditer(text))
+    parts = set().union(*(name_parts(m[0]) for m in matches if m.lastgroup == "person"))
+    alone = lambda m: swap("person", m[0]) if m[0] in parts else m[0]
+    out, at = [], 0
+    for match in [*matches, None]:
+        between = text[at:match.start() if match else len(text)]
+        out.append(re.sub(r"\w+", alone, between) if parts else between)
+        if match:
+            out.append(swap(match.lastgroup, match[0]))
+            at = match.end()
+    return "".join(out), found
 
 
 def pseudonymized(documents: DataFrame, key: str) -> DataFrame:

@@ -267,6 +267,24 @@ def test_dates_and_amounts_are_no_phone_numbers():
     assert pii.replaced(text, b"k" * 32) == (text, [])
 
 
+@pytest.mark.parametrize("name", [
+    "Kevin Brown", "Emma Wilson", "Frau Müller", "Herr Dr. Schäfer", "Mme Lefèvre", "M. Dupont", "Señora Ibáñez",
+    "Jean-Pierre Moreau", "Emma J. Wilson", "Hans von Stein", "Anna Maria Huber"])
+def test_names_are_found_and_their_lone_parts_follow(name):
+    last = name.split()[-1]
+    text, found = pii.replaced(f"Yesterday {name} came. Later {last} left, and {last}'s car too.", b"k" * 32)  # made up
+    new = found[0][2].split()[-1]
+    assert found[0][:2] == ("person", name) and last not in text
+    assert text == f"Yesterday {found[0][2]} came. Later {new} left, and {new}'s car too."
+
+
+def test_lone_given_names_follow_and_words_stay():
+    text, found = pii.replaced("Emily Smith sang. Emily and Smith rest by the Blue River, says Élan vital.", b"k" * 32)  # made up
+    first, last = found[0][2].split()
+    assert text == f"{first} {last} sang. {first} and {last} rest by the Blue River, says Élan vital."
+    assert all(pii.person(name, b"k" * 32) != name for name in pii.NAMES)
+
+
 def test_licence_names_inside_notices_count_once():
     row = licenses.scanned("Licensed under the Apache License, Version 2.0. See the MIT licence. Or CC-BY 4.0")
     assert row[1:6] == (2, 3, 13, "apache,cc-by", "apache,apache-2.0,cc-by,cc-by-4.0")
