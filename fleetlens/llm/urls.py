@@ -1,8 +1,9 @@
 """Filter URLs by host and path rules, and by the labelled purity of path templates.
 
 Where no rule decides, the URL's template does. Every host has a tree of path
-segments. Under a node, values that make up a real share of its URLs stay as
-branches; the others, such as identifiers, become one wildcard. Branches of
+segments, as deep as its paths. Under a node, values that make up a real share
+of its URLs stay as branches, and so do rare words, unless the node has many
+different ones. The others, such as identifiers, become one wildcard. Branches of
 the same form whose labelled shares don't differ significantly are merged, so
 that they are judged on more labels. A template whose smoothed share of
 allowed URLs is low is blocked.
@@ -30,9 +31,10 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 
-LEVELS = 4                 # of the tree; deeper segments count as part of the last
-LEAST_URLS = 5             # of a branch that isn't part of a wildcard
+LEAST_URLS = 5             # of a branch that stays whatever its value looks like
 LEAST_SHARE = 0.01         # of its node's URLs
+IDENTIFIER = r"^[0-9]|[0-9].*[0-9]|^.{40}"
+MOST_RARE = 50             # different rare words under a node that aren't variable yet
 MOST_DIFFERENCE = 1.96     # standard errors between labelled shares that are merged
 PRIOR_ALLOWED, PRIOR_WEIGHT = 0.9, 4.0
 LEAST_PURITY = 0.5
@@ -58,26 +60,43 @@ def ruled(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return name, verdict
 
 
-def with_templates(urls: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """``urls`` (host, path, ...) with the path's ``template`` in its host's tree."""
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    rest = F.array_join(F.slice(parts, F.lit(levels), F.greatest(F.size(parts), F.lit(1))), "/")
-    parts = F.when(F.size(parts) > levels, F.concat(F.slice(parts, F.lit(1), F.lit(levels - 1)), F.array(rest)))\
-        .otherwise(parts)
-    rows = urls.withColumns({"parts": parts, "template": F.lit("")})
-    for level in range(levels):
-        part = F.get("parts", F.lit(level))
-        rows = rows.withColumn("part", part)
-        branches = (rows.where("part is not null").groupBy("host", "template", "part")
-                    .agg(F.count("*").alias("number")))
-        nodes = branches.groupBy("host", "template").agg(F.sum("number").alias("total"))
+def with_templates(urls: DataFrame, rules=RULES) -> DataFrame:
+    """``urls`` (host, path, ...) with the path's ``template`` in its host's tree.
+
+    Segments that a rule names are never part of a wildcard. Nodes with few
+    URLs have no variable words below them, so their paths are finished at once.
+    """
+    named = sorted({part for _, start, _ in rules for part in start.split("/") if part})
+    word = lambda part: part.isin(named) | ~part.rlike(IDENTIFIER)
+    rows = urls.withColumns({"parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
+    done, level = None, 0
+    while True:
+        further = F.coalesce(F.size("parts") > level, F.lit(False))
+        ended = rows.where(~further).drop("parts")
+        done = ended if done is None else done.unionByName(ended)
+        rows = rows.where(further)
+        if rows.isEmpty():
+            return done
+        rows = rows.withColumn("part", F.get("parts", F.lit(level)))
+        branches = rows.groupBy("host", "template", "part").agg(F.count("*").alias("number"))
+        rare = (F.col("number") < LEAST_URLS) & word(F.col("part")) & ~F.col("part").isin(named)
+        values, number = F.count_if(rare), F.coalesce(F.sum(F.when(rare, F.col("number"))), F.lit(0))
+        nodes = stage(branches.groupBy("host", "template").agg(
+            F.sum("number").alias("total"),
+            ((values >= LEAST_URLS) & ((values > number / 2) | (values > MOST_RARE))).alias("variable"))
+            .where(F.col("total") >= LEAST_URLS), "url-nodes")
         common = branches.where(F.col("number") >= LEAST_URLS).join(nodes, ["host", "template"])
-        common = stage(common.where(F.col("number") >= LEAST_SHARE * F.col("total"))
+        common = stage(common.where(word(F.col("part")) | (F.col("number") >= LEAST_SHARE * F.col("total")))
                        .select("host", "template", "part", F.col("part").alias("branch")), "url-branches")
-        rows = rows.join(common, ["host", "template", "part"], "left").withColumn("template", F.when(
-            F.col("part").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*"))))).drop("part", "branch")
-    return rows.drop("parts")
+        rows = rows.join(nodes.drop("total"), ["host", "template"], "left").join(common, ["host", "template", "part"], "left")
+        part, few = F.col("part"), F.col("variable").isNull()
+        stays = F.col("branch").isNotNull() | part.isin(named) | (word(part) & ~F.col("variable"))
+        rest = F.array_join(F.transform(F.slice("parts", F.lit(level + 1), F.size("parts")),
+                                        lambda s: F.when(word(s), s).otherwise("*")), "/")
+        rows = stage(rows.withColumns({
+            "template": F.concat("template", F.lit("/"), F.when(few, rest).when(stays, part).otherwise("*")),
+            "parts": F.when(~few, F.col("parts"))}).drop("part", "branch", "variable"), "url-rows")
+        level += 1
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:

@@ -227,6 +227,22 @@ def test_template_purity_blocks_unlabelled_urls(spark):
     assert verdicts == {"/ads/*": "block", "/news/*": "allow", "/new/*": "allow"}
 
 
+def test_rare_fixed_segments_are_judged_apart(spark, tables):
+    cases = [f"http://a.net/{part}/{i}" for part in ("es", "fr", "de") for i in range(4)]
+    df = spark.createDataFrame([(i, u, "h") for i, u in enumerate(cases)], "page_id long, url string, host string")
+    got = {r.page_id: r.verdict for r in urls.judged_urls(spark, tables("pages", df)).collect()}
+    assert got == {i: "allow" if "/de/" in u else "block" for i, u in enumerate(cases)}
+
+
+def test_deep_segments_are_judged_apart_and_slugs_are_not(spark):
+    slug = lambda i: "".join("abcdefghij"[int(d)] for d in str(1000 + i))
+    rows = [("h", f"/a/b/c/{i}/{part}/{slug(i)}", label if i % 2 else None)
+            for part, label in (("ads", "block"), ("news", "allow")) for i in range(200)] + [("h", "/x" * 300, None)]
+    found = urls.with_templates(spark.createDataFrame(rows, "host string, path string, label string"))
+    verdicts = {r.template: r.template_verdict for r in urls.template_verdicts(found).collect()}
+    assert verdicts == {"/a/b/c/*/ads/*": "block", "/a/b/c/*/news/*": "allow", "/x" * 300: "allow"}
+
+
 def test_misspelt_words_share_their_score():
     draw = random.Random(4)
     clean = lambda: " ".join(draw.choices(PROSE[3].split() + ["market", "letter", "window", "garden"], k=60))
