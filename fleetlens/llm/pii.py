@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -76,8 +77,22 @@ NAMES = {name: (tuple(names.split()), at) for names in GIVEN for at, name in enu
 # Letters that may stand for each other.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
-CLASS_OF = {c: (letters, at) for letters in CLASSES for at, c in enumerate(letters)}
+           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+           "áàâäãåéèêëíìîïóòôöõøúùûü", "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕØÚÙÛÜ", "çñßšžčřłńśćźďťňğş", "ÇÑŠŽČŘŁŃŚĆŹĎŤŇĞŞ",
+           "ёіїє", "ЁІЇЄ", "йьъґ", "ЙЬЪҐ", "άέήίόύώ", "ΆΈΉΊΌΎΏ")
+
+
+def other_classes() -> list[str]:
+    """All further letters and digits, by script and category."""
+    known, groups = set("".join(CLASSES)), {}
+    for c in map(chr, range(0x80, 0x30000)):
+        kind = unicodedata.category(c)
+        if c not in known and kind in ("Lu", "Ll", "Lo", "Nd"):
+            groups.setdefault((unicodedata.name(c, "").split(" ")[0].split("-")[0], kind), []).append(c)
+    return ["".join(group) for group in groups.values() if len(group) > 1]
+
+
+CLASS_OF = {c: (letters, at) for letters in (*CLASSES, *other_classes()) for at, c in enumerate(letters)}
 
 def one_of(words: Iterable[str]) -> str:
     """A pattern for any of ``words``, grouped by first letter so that few are tried at each place."""
@@ -90,7 +105,11 @@ def one_of(words: Iterable[str]) -> str:
 # A word that starts with a capital, or with a letter of a script without case.
 SMALL = "".join(c for c in map(chr, range(0x80, 0x2000)) if c.islower())
 CAPITAL = rf"[^\W\d_a-z{SMALL}]"
-WORD = rf"{CAPITAL}(?:['’]{CAPITAL})?\w+(?:-{CAPITAL}\w+)*"
+# Vowel signs and accents of their own belong to the word.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x2000)) if unicodedata.category(c)[0] == "M")
+LETTER = rf"[\w{MARKS}]"
+LETTERS = re.compile(f"{LETTER}+")
+WORD = rf"{CAPITAL}(?:['’]{CAPITAL})?{LETTER}+(?:-{CAPITAL}{LETTER}+)*"
 BETWEEN = rf"(?:{CAPITAL}\.[ ]|(?:van|von|der|den|zu|de|del|la|las|los|du|di|da|le)[ ]){{0,3}}"
 NAME = rf"(?={CAPITAL})(?:{one_of(NAMES)})(?!\w)"
 TITLE = rf"(?={CAPITAL})(?:M\.|(?:{one_of(TITLES - {'M'})})(?!\w)\.?)"
@@ -202,12 +221,12 @@ def person(text: str, key: bytes) -> str:
             # By at least one place, so that no name stands for itself.
             return names[(at + 1 + permuted([0, 0], [1, len(names) - 1], key)[1]) % len(names)]
         return letters(word, key)
-    return re.sub(r"\w+", name, text)
+    return LETTERS.sub(name, text)
 
 
 def name_parts(text: str) -> set[str]:
     """The names in a person's full name, without titles, particles and initials."""
-    return {w for w in re.findall(r"\w+", text) if len(w) > 1 and w not in TITLES and not w[0].islower()}
+    return {w for w in LETTERS.findall(text) if len(w) > 1 and w not in TITLES and not w[0].islower()}
 
 
 RULES: dict[str, Callable[[str, bytes], str]] = {
@@ -225,7 +244,8 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
 
     def swap(kind: str, value: str) -> str:
         new = RULES[kind](value, hashlib.blake2b(key + kind.encode()).digest())
-        found.append((kind, value, new))
+        if new != value:
+            found.append((kind, value, new))
         return new
 
     matches = list(FOUND.finditer(text))
@@ -234,7 +254,7 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     out, at = [], 0
     for match in [*matches, None]:
         between = text[at:match.start() if match else len(text)]
-        out.append(re.sub(r"\w+", alone, between) if parts else between)
+        out.append(LETTERS.sub(alone, between) if parts else between)
         if match:
             out.append(swap(match.lastgroup, match[0]))
             at = match.end()

@@ -301,6 +301,17 @@ def test_lone_given_names_follow_and_words_stay():
     assert all(pii.person(name, b"k" * 32) != name for name in pii.NAMES)
 
 
+@pytest.mark.parametrize("name", ["王伟", "محمد", "דוד", "김민준", "राम", "Öğüş"])
+def test_names_in_any_script_are_replaced(name):
+    text, found = pii.replaced(f"Dr. {name}", b"k" * 32)  # made up
+    assert name not in text and len(text) == len(f"Dr. {name}") and len(found) == 1
+
+
+def test_values_that_stay_are_not_counted(monkeypatch):
+    monkeypatch.setitem(pii.RULES, "person", lambda text, key: text)
+    assert pii.replaced("Dr. Smith", b"k" * 32) == ("Dr. Smith", [])  # made up
+
+
 def test_licence_names_inside_notices_count_once():
     row = licenses.scanned("Licensed under the Apache License, Version 2.0. See the MIT licence. Or CC-BY 4.0")
     assert row[1:6] == (2, 3, 13, "apache,cc-by", "apache,apache-2.0,cc-by,cc-by-4.0")
