@@ -30,7 +30,7 @@ def state_fixes(state: DataFrame) -> DataFrame:
 
 def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
                       state: DataFrame | None = None, order: str = "seq",
-                      chunk: Column | None = None, single_chunk: bool = False) -> DataFrame:
+                      chunk: Column | None = None) -> DataFrame:
     """Add the vehicle's previous valid ping in topic order.
 
     Adds ``prev_seq``, ``prev_lat``, ``prev_lon``, ``prev_event_time`` and
@@ -39,8 +39,6 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
     ping becomes the previous fix of the next one. With ``state`` (rows of
     ``vid, lat, lon, epoch_s``), a vehicle's first ping is measured from its
     saved fix, as a restarted job continues where the last run stopped.
-    ``single_chunk`` declares that no vehicle has more than ``chunk_rows``
-    pings (see ``one_pass_is_bounded``), which allows a one-pass plan.
     """
     df = valid
     if state is not None:
@@ -51,7 +49,7 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
               .unionByName(fixes, allowMissingColumns=True))
     if chunk is None:
         chunk = floor_div(F.col(order), chunk_rows)
-    df = with_previous(df, "vid", order, FIX_CARRY, chunk, single_chunk=single_chunk)
+    df = with_previous(df, "vid", order, FIX_CARRY, chunk)
     prev = F.col("_prev")
     out = df.select(
         *[c for c in df.columns if c not in ("_prev", "_from_state_row")],
@@ -70,19 +68,6 @@ def with_previous_fix(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_
     return out
 
 
-def one_pass_is_bounded(messages: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
-                        key: str = "key") -> bool:
-    """True when no message key carries more than ``chunk_rows`` messages.
-
-    The topic is keyed by vehicle, so this bounds the rows one vehicle puts
-    into a single task when the previous fix is a plain window per vehicle.
-    Only the key column is read; counts combine map-side and one scalar
-    reaches the driver.
-    """
-    top = messages.groupBy(key).count().agg(F.max("count")).first()[0]
-    return top is None or top <= chunk_rows
-
-
 def speed_columns(lat: str = "lat", lon: str = "lon", ts: str = "event_time") -> list[Column]:
     """``dt_s`` and ``speed`` from a row's fix and its ``prev_*`` fix.
 
@@ -99,10 +84,9 @@ def speed_columns(lat: str = "lat", lon: str = "lon", ts: str = "event_time") ->
 
 def vehicle_motion(valid: DataFrame, chunk_rows: int = config.SEQUENCE_CHUNK_ROWS,
                    state: DataFrame | None = None, fence: config.Fence = config.DOWNTOWN,
-                   order: str = "seq", chunk: Column | None = None,
-                   single_chunk: bool = False) -> DataFrame:
+                   order: str = "seq", chunk: Column | None = None) -> DataFrame:
     """Valid pings with previous fix, ``dt_s``, ``speed`` and ``inside``."""
-    df = with_previous_fix(valid, chunk_rows, state, order, chunk, single_chunk)
+    df = with_previous_fix(valid, chunk_rows, state, order, chunk)
     return df.select("*", *speed_columns(),
                      geofence(F.col("lat"), F.col("lon"), fence).alias("inside"))
 

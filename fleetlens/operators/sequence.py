@@ -8,10 +8,8 @@ bounded number of rows). The lag runs per (key, chunk), and the first row of
 a chunk takes the last row of the key's previous non-empty chunk, found from
 a per-(key, chunk) aggregate that is small.
 
-When no key has more rows than one task should hold, the carry step is
-skipped and the plan is a single shuffle and window. Otherwise the keyed input is written
-once to a table under the shared folder and both branches read that table,
-so the upstream work (decoding, validation) runs once.
+The keyed input is written once to a table under the shared folder and both
+branches read that table, so the upstream work (decoding, validation) runs once.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import new_location
+from fleetlens.session import temporary_location
 
 
 def floor_div(col: Column, n: int) -> Column:
@@ -28,21 +26,16 @@ def floor_div(col: Column, n: int) -> Column:
 
 
 def with_previous(df: DataFrame, key: str, order: str, carry: list[str],
-                  chunk: Column, alias: str = "_prev", single_chunk: bool = False) -> DataFrame:
+                  chunk: Column, alias: str = "_prev") -> DataFrame:
     """Add ``alias``: a struct of ``order`` and ``carry`` from the key's previous row.
 
     The previous row is the row of the same ``key`` with the largest smaller
     ``order``; the struct is null for a key's first row. ``order`` must be
-    unique within a key. Pass ``single_chunk=True`` only when no key has
-    more rows than one task should hold; the plan is then one window.
+    unique within a key.
     """
     row = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in carry])
-    if single_chunk:
-        w = Window.partitionBy(key).orderBy(order)
-        return df.withColumn(alias, F.lag(row).over(w))
-
     spark = df.sparkSession
-    path = new_location(spark, "sequence")
+    path = temporary_location(spark, "sequence")
     df.withColumn("_chunk", chunk).write.parquet(path)
     d = spark.read.parquet(path)
 

@@ -22,21 +22,15 @@ def with_ordinal(df: DataFrame, key: list[str], order: list[Column], chunk: Colu
 
 
 def with_running_total(df: DataFrame, key: list[str], order: list[Column], chunk: Column,
-                       value: Column, alias: str = "running", single_chunk: bool = False,
+                       value: Column, alias: str = "running",
                        stage_at: str | None = None) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one.
 
     Sums run per (key, chunk) and are shifted by the key's total over its
     earlier chunks, taken from a small per-(key, chunk) table, so a key with
-    a large share of the rows is summed by many tasks. With
-    ``single_chunk`` (every row in one chunk, so a key holds a bounded
-    number of rows) it is one window. With ``stage_at`` the keyed input is
-    written there once, so the two passes do not both recompute it.
+    a large share of the rows is summed by many tasks. With ``stage_at`` the
+    keyed input is written there once, so the two passes do not both recompute it.
     """
-    if single_chunk:
-        w = (Window.partitionBy(*key).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(alias, F.sum(value.cast("long")).over(w))
     d = df.withColumn("_chunk", chunk).withColumn("_v", value.cast("long"))
     if stage_at:
         d.write.parquet(stage_at)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import config
 from fleetlens.functions import event_time, finite_number
+from fleetlens.sources.topic import computed_once
 
 # Reasons a message is quarantined, in the order they are checked.
 REJECT_REASONS = ("not_json", "no_vid", "bad_position", "bad_time", "too_long")
@@ -30,14 +31,9 @@ def classify_pings(decoded: DataFrame,
     lat = finite_number(F.col("lat"))
     lon = finite_number(F.col("lon"))
     ts = event_time(F.col("tmstmp"), source_tz)
-    df = decoded.select(
-        *[c for c in decoded.columns if c not in ("lat", "lon")],
-        F.col("lat").alias("lat_text"),
-        F.col("lon").alias("lon_text"),
-        lat.alias("lat"),
-        lon.alias("lon"),
-        ts.alias("event_time"),
-    )
+    others = [c for c in decoded.columns if c not in ("lat", "lon")]
+    df = computed_once(decoded, [*others, F.col("lat").alias("lat_text"), F.col("lon").alias("lon_text")],
+                       lat.alias("lat"), lon.alias("lon"), ts.alias("event_time"))
     vid = F.col("vid")
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(vid.isNull() | (vid == ""), F.lit("no_vid"))

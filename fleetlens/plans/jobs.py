@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from fleetlens import config, schemas
 from fleetlens.operators import history as H
 from fleetlens.operators import live as L
-from fleetlens.operators.motion import next_state, one_pass_is_bounded, vehicle_motion
+from fleetlens.operators.motion import next_state, vehicle_motion
 from fleetlens.operators.validate import classify_pings, reject_rows, valid_pings
-from fleetlens.plans.topic import motion, one_chunk, valid
-from fleetlens.session import new_location
+from fleetlens.plans.topic import fixes, motion
+from fleetlens.session import new_location, temporary_location
 from fleetlens.sources.tables import is_stored, read_table
 from fleetlens.sources.topic import decode_pings
 
@@ -48,13 +48,11 @@ class ProcessOutputs:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    def staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}"
 
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and read it back, cutting the lineage at that table."""
-    df.write.mode("errorifexists").parquet(path)
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a temporary table once and read it back, cutting the lineage there."""
+    path = temporary_location(df.sparkSession, name)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -97,13 +95,12 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
     Returns the enriched pings (valid pings with speed and flag).
     """
     spark = messages.sparkSession
-    tag = f"batch-{int(batch_id)}-{uuid.uuid4().hex[:8]}"
     decoded = classify_pings(decode_pings(messages, keep=("seq", "key", "broker_ts")))
     # Only quarantined messages keep their text in the staged table: the raw JSON is the
     # bulk of the topic, and usable pings are carried by their typed fields.
     quarantined = F.col("reason").isNotNull() | F.col("too_long")
     classified = stage(decoded.withColumn("value", F.when(quarantined, F.col("value"))),
-                       out.staging(f"{tag}-classified"))
+                       "classified-pings")
     if "rejects" in sinks:
         (reject_rows(classified).withColumn("batch_id", F.lit(int(batch_id)))
          .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
@@ -111,9 +108,7 @@ def process_topic(messages: DataFrame, out: ProcessOutputs, batch_id: int = 0,
     valid = valid_pings(classified)
     if state is not None:
         state = state.join(valid.select("vid").distinct(), "vid", "left_semi")
-    single = one_pass_is_bounded(classified, chunk_rows)
-    enriched = stage(vehicle_motion(valid, chunk_rows, state=state, single_chunk=single),
-                     out.staging(f"{tag}-enriched"))
+    enriched = stage(vehicle_motion(valid, chunk_rows, state=state), "enriched-pings")
     if "history" in sinks:
         H.write_batch(H.history_rows(enriched), out.history, batch_id)
     if "live" in sinks:
@@ -167,9 +162,7 @@ def compact_state(spark: SparkSession, path: str, batch_id: int) -> None:
     """Fold the deltas up to ``batch_id`` into a full snapshot stored at ``batch_id``."""
     merged = read_state(spark, path, batch_id + 1)
     if merged is not None:
-        staged = f"{path}-compaction/{int(batch_id)}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(staged)
-        write_state(spark.read.parquet(staged), path, batch_id, "full")
+        write_state(stage(merged, "state"), path, batch_id, "full")
 
 
 def latest_instant(df: DataFrame, col: str) -> str | None:
@@ -193,7 +186,8 @@ def history_rows_conform(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_history(spark: SparkSession, tables: str) -> DataFrame:
-    return H.history_rows(motion(spark, tables))
+    """The topic's history rows, worked out once and read as often as a job needs them."""
+    return stage(H.history_rows(motion(spark, tables)), "topic-history")
 
 
 def id_base(archive: DataFrame) -> int:
@@ -292,9 +286,7 @@ def resume_speed_after_stop(spark: SparkSession, tables: str, location: str | No
                             chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
     """Topic speeds continuing from the saved per-vehicle state; the new state is saved."""
     state = read_table(spark, tables, "speed_state")
-    v = valid(spark, tables)
+    v = stage(fixes(spark, tables), "resumed-fixes")
     path = location or new_location(spark, "speed-state")
     next_state(v, state).write.parquet(path)
-    return (vehicle_motion(v, chunk_rows, state=state,
-                           single_chunk=one_chunk(spark, tables, chunk_rows))
-            .select("seq", "vid", "speed", "from_state"))
+    return vehicle_motion(v, chunk_rows, state=state).select("seq", "vid", "speed", "from_state")

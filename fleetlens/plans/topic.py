@@ -13,12 +13,11 @@ from fleetlens import config
 from fleetlens.functions import (epoch_floor, geofence, planar_distance_m, point_geometry,
                                  point_geometry_coordinates)
 from fleetlens.operators.history import history_rows
-from fleetlens.operators.motion import (latest_fixes, one_pass_is_bounded, vehicle_motion,
-                                        with_previous_fix)
+from fleetlens.operators.motion import latest_fixes, vehicle_motion, with_previous_fix
 from fleetlens.operators.sequence import floor_div
 from fleetlens.operators.sequence_ordinal import with_running_total
 from fleetlens.operators.validate import VALID_COLUMNS, classify_pings, reject_rows, valid_pings
-from fleetlens.session import new_location
+from fleetlens.session import new_location, temporary_location
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.topic import JSON_OPTIONS, decode_pings
 
@@ -37,33 +36,19 @@ def valid(spark: SparkSession, tables: str) -> DataFrame:
     return valid_pings(classified(spark, tables))
 
 
-_BOUNDED: dict[tuple, bool] = {}
-
-
-def one_chunk(spark: SparkSession, tables: str,
-              chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> bool:
-    """Whether every vehicle's pings fit one task, so the previous fix needs one pass.
-
-    Landed files are never rewritten, so the answer is kept per set of input
-    files for the life of the application.
-    """
-    msgs = read_table(spark, tables, "ping_messages", spread_rows=False)
-    key = (spark.sparkContext.applicationId, tuple(sorted(msgs.inputFiles())), int(chunk_rows))
-    if key not in _BOUNDED:
-        _BOUNDED[key] = one_pass_is_bounded(msgs, chunk_rows)
-    return _BOUNDED[key]
+def fixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid pings without their texts, to be put in order per vehicle."""
+    return valid(spark, tables).drop("value", "broker_ts")
 
 
 def motion(spark: SparkSession, tables: str,
            chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
-    return vehicle_motion(valid(spark, tables), chunk_rows,
-                          single_chunk=one_chunk(spark, tables, chunk_rows))
+    return vehicle_motion(fixes(spark, tables), chunk_rows)
 
 
 def previous(spark: SparkSession, tables: str,
              chunk_rows: int = config.SEQUENCE_CHUNK_ROWS) -> DataFrame:
-    return with_previous_fix(valid(spark, tables), chunk_rows,
-                             single_chunk=one_chunk(spark, tables, chunk_rows))
+    return with_previous_fix(fixes(spark, tables), chunk_rows)
 
 
 def ping_decode(spark: SparkSession, tables: str) -> DataFrame:
@@ -257,15 +242,14 @@ def route_speed_without_repeats(spark: SparkSession, tables: str,
     repeats collapses onto its first ping and speeds are derived again on
     the kept pings only.
     """
-    v = valid(spark, tables)
-    single = one_chunk(spark, tables, chunk_rows)
-    marked = with_previous_fix(v, chunk_rows, single_chunk=single)
+    v = fixes(spark, tables)
+    marked = with_previous_fix(v, chunk_rows)
     repeat = (F.col("prev_seq").isNotNull()
               & F.col("event_time").eqNullSafe(F.col("prev_event_time"))
               & F.col("lat").eqNullSafe(F.col("prev_lat"))
               & F.col("lon").eqNullSafe(F.col("prev_lon")))
     kept = marked.where(~repeat).select(*v.columns)
-    df = vehicle_motion(kept, chunk_rows, single_chunk=single)
+    df = vehicle_motion(kept, chunk_rows)
     return (df.groupBy(epoch_floor(F.col("event_time"), config.BUCKET_SECONDS).alias("time"), "rt")
             .agg(F.count(F.lit(1)).alias("pings"), F.avg("speed").alias("avg_speed")))
 
@@ -302,22 +286,20 @@ def fence_visits(spark: SparkSession, tables: str,
     A visit starts at a ping inside whose previous valid ping was outside (or
     the vehicle's first ping, if inside) and ends at the first ping outside
     after it. Visits are numbered per vehicle by a running count of entries
-    (summed per chunk of the topic when it spans several, so a busy vehicle
-    is spread over tasks); one aggregate per visit then takes the entry, the
+    (summed per chunk of the topic, so a busy vehicle is spread over tasks); one aggregate per visit then takes the entry, the
     last ping inside and the exit. Columns: entry and exit pings, event
     times, pings inside and the dwell in seconds (null while the vehicle is
     still inside at the end).
     """
-    single = one_chunk(spark, tables, chunk_rows)
-    df = vehicle_motion(valid(spark, tables), chunk_rows, single_chunk=single)
+    df = motion(spark, tables, chunk_rows)
     prev_inside = F.coalesce(F.col("prev_seq").isNotNull() & geofence(F.col("prev_lat"), F.col("prev_lon")),
                              F.lit(False))
     flagged = df.select("seq", "vid", "event_time", "inside", prev_inside.alias("prev_inside"))
     entry = F.col("inside") & ~F.col("prev_inside")
     numbered = with_running_total(
         flagged, ["vid"], [F.col("seq")], floor_div(F.col("seq"), chunk_rows),
-        F.when(entry, 1).otherwise(0), alias="visit_no", single_chunk=single,
-        stage_at=None if single else new_location(spark, "fence-visits"))
+        F.when(entry, 1).otherwise(0), alias="visit_no",
+        stage_at=temporary_location(spark, "fence-visits"))
     inside_seq = F.when(F.col("inside"), F.col("seq"))
     exit_seq = F.when(~F.col("inside") & F.col("prev_inside"), F.col("seq"))
     visits = (numbered.where(F.col("visit_no") > 0)

@@ -19,11 +19,10 @@ def _strings(*names: str) -> list[T.StructField]:
 # well-formed object unreadable; numbers are parsed afterwards.
 PING_WEATHER = T.StructType(_strings("condition", "temperature", "wind_speed"))
 PING_FIELDS = ("vid", "tmstmp", "lat", "lon", "rt", "rtdir", "des", "prdctdn")
-PING_VALUE = T.StructType(
-    _strings(*PING_FIELDS)
-    + [T.StructField("weather", _S), T.StructField("timestamp_produced", _S),
-       T.StructField(CORRUPT, _S)]
-)
+PING_VALUE = T.StructType(_strings(*PING_FIELDS, "weather", "timestamp_produced"))
+
+# A message text is parsed inside an object of its own, followed by an end mark.
+WRAPPED_PING = T.StructType([T.StructField("ping", PING_VALUE), *_strings("end", CORRUPT)])
 
 # The landed ping topic.
 PING_MESSAGES = T.StructType([

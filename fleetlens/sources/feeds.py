@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.sources.topic import JSON_OPTIONS, parsed_once
+from fleetlens.sources.topic import JSON_OPTIONS, computed_once, quoted_numbers
+
+# Private-use character that tells a number from text while a response is taken apart.
+NUMBER_MARK = "\ue000"
 
 
 def distinct_polls(responses: DataFrame) -> DataFrame:
@@ -23,9 +26,11 @@ def poll_elements(polls: DataFrame) -> DataFrame:
 
     A response is good when its status is 200, the body parses as JSON and
     ``bustime-response.vehicle`` is an array. ``elements`` is null otherwise.
+    Their numbers are strings that start with ``NUMBER_MARK``.
     """
-    parsed = parsed_once(polls, ["poll_id", "polled_at", "status"],
-                         F.from_json("body", schemas.VEHICLE_BODY, JSON_OPTIONS), "_b")
+    body = quoted_numbers(F.col("body"), NUMBER_MARK)
+    parsed = computed_once(polls, ["poll_id", "polled_at", "status"],
+                           F.from_json(body, schemas.VEHICLE_BODY, JSON_OPTIONS).alias("_b"))
     vehicles = F.col("_b")["bustime-response"]["vehicle"]
     ok = ((F.col("status") == 200) & F.col("_b").isNotNull()
           & F.col("_b")[schemas.CORRUPT].isNull() & vehicles.isNotNull())
@@ -36,8 +41,8 @@ def poll_elements(polls: DataFrame) -> DataFrame:
 
 def parse_vehicle_elements(elements: DataFrame, text_col: str = "element") -> DataFrame:
     """Typed members of each vehicle element; numbers keep their digits as text."""
-    parsed = parsed_once(elements, elements.columns,
-                         F.from_json(F.col(text_col), schemas.VEHICLE_ELEMENT, JSON_OPTIONS), "_v")
+    element = F.from_json(quoted_numbers(F.col(text_col)), schemas.VEHICLE_ELEMENT, JSON_OPTIONS)
+    parsed = computed_once(elements, elements.columns, element.alias("_v"))
     return parsed.select(*elements.columns,
                          *[F.col("_v")[n].alias(n) for n in schemas.PING_FIELDS])
 
@@ -51,7 +56,8 @@ def flatten_vehicles(responses: DataFrame, keep_element: bool = False,
     """
     polls = distinct_polls(responses) if dedupe else responses
     exploded = (poll_elements(polls)
-                .select("poll_id", "polled_at", F.posexplode("elements").alias("pos", "element")))
+                .select("poll_id", "polled_at", F.posexplode("elements").alias("pos", "element"))
+                .withColumn("element", F.regexp_replace("element", f'"{NUMBER_MARK}([^"]*)"', "$1")))
     out = parse_vehicle_elements(exploded)
     cols = ["poll_id", "polled_at", "pos", *schemas.PING_FIELDS]
     if keep_element:
@@ -75,8 +81,8 @@ def weather_observations(responses: DataFrame, dedupe: bool = True) -> DataFrame
     present and non-null; anything missing discards the whole fetch.
     """
     fetches = responses.dropDuplicates(["fetched_at"]) if dedupe else responses
-    parsed = parsed_once(fetches, ["fetched_at", "status"],
-                         F.from_json("body", schemas.WEATHER_BODY, JSON_OPTIONS), "_w")
+    parsed = computed_once(fetches, ["fetched_at", "status"],
+                           F.from_json("body", schemas.WEATHER_BODY, JSON_OPTIONS).alias("_w"))
     w = F.col("_w")
     condition = F.try_element_at(w["weather"], F.lit(1))["main"]
     temperature = w["main"]["temp"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from fleetlens.operators.weather import attach_weather
 from fleetlens.operators.producer import build_messages, route_filter
 from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state, stage, write_state
 from fleetlens.plans.jobs import process_topic as run_batch
-from fleetlens.session import new_location
+from fleetlens.session import temporary_tables
 from fleetlens.sources import feeds
 from fleetlens.sources.tables import is_stored
 from fleetlens.sources.topic import decode_pings
@@ -53,7 +52,11 @@ def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: Trigger,
 
 def _batch_sink(df: DataFrame, checkpoint: str, trigger: Trigger, handler,
                 mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handler(batch, batch_id)
+
+    writer = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
               .outputMode(mode))
     return trigger.apply(writer).start()
 
@@ -155,9 +158,7 @@ def merge_changes(changed: DataFrame, output: str, keys: list[str], batch_id: in
     merged = (both.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), "_rank").alias("_v"))
               .select(*keys, *[F.col("_v")[c].alias(c) for c in values]))
-    staged = f"{output}-staging/batch={int(batch_id)}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(staged)
-    (spark.read.parquet(staged).select(*cols).write.partitionBy(partition_col)
+    (stage(merged, "merged").select(*cols).write.partitionBy(partition_col)
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output))
 
 
@@ -198,7 +199,7 @@ def vehicle_speed(messages: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fixes = stage(valid_pings(classify_pings(decode_pings(batch))).select(
-            "seq", "vid", "rt", "lat", "lon", "event_time"), new_location(spark, "speed-batch"))
+            "seq", "vid", "rt", "lat", "lon", "event_time"), "speed-batch")
         state = read_state(spark, saved, batch_id)
         if state is not None:
             state = state.join(fixes.select("vid").distinct(), "vid", "left_semi")

@@ -21,11 +21,9 @@ def motion_of(spark, values, **kw):
     return vehicle_motion(valid_pings(classify_pings(decode_pings(messages(spark, values)))), **kw)
 
 
-@pytest.mark.parametrize("chunk_rows,single", [(1 << 22, True), (1 << 22, False), (3, False),
-                                                (1, False)])
-def test_golden_trace_speeds(spark, chunk_rows, single):
-    rows = motion_of(spark, GOLDEN, chunk_rows=chunk_rows, single_chunk=single) \
-        .select("seq", "speed", "inside").collect()
+@pytest.mark.parametrize("chunk_rows", [1 << 22, 3, 1])
+def test_golden_trace_speeds(spark, chunk_rows):
+    rows = motion_of(spark, GOLDEN, chunk_rows=chunk_rows).select("seq", "speed", "inside").collect()
     got = {r.seq: (r.speed, r.inside) for r in rows}
     assert got == GOLDEN_SPEED
 
@@ -128,9 +126,8 @@ def test_resume_from_saved_state(spark):
     from fleetlens import schemas
     state = spark.createDataFrame([("1001", 41.879, -87.630, 1704095940), ("9999", 1.0, 1.0, 0)],
                                   schemas.SPEED_STATE)
-    for chunk_rows, single in [(1 << 22, True), (2, False)]:
-        rows = {r.seq: r for r in motion_of(spark, GOLDEN, state=state, chunk_rows=chunk_rows,
-                                            single_chunk=single).collect()}
+    for chunk_rows in (1 << 22, 2):
+        rows = {r.seq: r for r in motion_of(spark, GOLDEN, state=state, chunk_rows=chunk_rows).collect()}
         assert rows[1].from_state and rows[1].speed == 6.66   # 111 m in 60 s from the saved fix
         assert rows[1].prev_seq is None
         assert not rows[9].from_state and rows[9].speed == 0.0

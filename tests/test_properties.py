@@ -38,7 +38,7 @@ def test_every_message_accounted_and_order_free(spark, values, seed):
     rejects = reject_rows(c)
     too_long = c.where(F.col("too_long")).count()
     assert valid.count() + rejects.count() == df.count() + too_long
-    base = vehicle_motion(valid, single_chunk=True).select("seq", "speed", "dt_s", "prev_seq")
+    base = vehicle_motion(valid).select("seq", "speed", "dt_s", "prev_seq")
     rows = base.collect()
     assert all(r.speed is not None and r.speed >= 0 for r in rows)
     shuffled = df.orderBy(F.rand(seed)).repartition(random.Random(seed).randint(1, 7))
