@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import configure, new_location
+from fleetlens.session import configure, temporary_location
 
 # Words are separated by ASCII white space only.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,12 +18,12 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back.
+    """Write ``df`` to a temporary table in the shared folder and read it back.
 
     The result no longer depends on the plan that made it, so repeated use
     doesn't repeat the work, and a lost executor costs only a new read.
     """
-    location = new_location(df.sparkSession, name)
+    location = temporary_location(df.sparkSession, name)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
