@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,11 +31,15 @@ from fleetlens.llm.tables import read, stage
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k"
-SALTS = 256                # parts that the pieces of one size are ranked in
+PART_PIECES = 1 << 20      # pieces ranked together, about
 
 # The vocabulary's split pattern and its special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
+END_OF_TEXT = "<|endoftext|>"
+SPECIAL = {END_OF_TEXT: 50256}
+
+# White space so long that the split pattern could run out of stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -47,6 +52,22 @@ def load_encoding(folder: str, name: str = VOCABULARY):
     return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The text's token ids.
+
+    Very long white space is encoded by itself. The pattern splits it in the
+    same way: all of it is one piece, but for a last character that something
+    other than a special token follows.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def cut(length: int, most: int) -> list[tuple[int, int]]:
     """(start, end) of the pieces of a document; only the first can be short."""
     first = length % most or min(length, most)
@@ -61,7 +82,7 @@ def tokenized(documents: DataFrame, tokenizer_folder: str, most: int = SEQUENCE_
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), end_id], "<u4")
                 rows += [(at, k, a, b - a, zlib.crc32(ids[a:b].data), ids[a:b])
                          for k, (a, b) in enumerate(cut(len(ids), most))]
             place, *numbers, ids = zip(*rows) if rows else [()] * 6
@@ -119,9 +140,11 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with sequence_id and offset.
 
     Pieces of a size are ranked in parts, by hash, and the parts numbered one
-    after the other, so a size that many documents share is no single task's work.
+    after the other, so a size that many documents share is no single task's
+    work. There are as many parts as the number of pieces calls for.
     """
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")
+    salts = pieces.count() // PART_PIECES + 1
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
     salted = pieces.withColumn("salt", salt)
     parts = salted.groupBy("length", "salt").agg(F.count("*").alias("number"))
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,9 +26,12 @@ PRIOR = 10.0               # neutral n-grams added to each average; steadies sho
 SLICE = PASSAGE << 15      # bytes of a text that are handled at once
 
 SAMPLE = 1_000             # training texts for each label, at most
-SAMPLE_BYTES = 20_000      # longer texts aren't trained on
+SAMPLE_BYTES = 20_000      # of a training text; a longer one gives passages from all over it
+STRETCH = 1_000            # bytes of a long text that are taken in one piece
 STEPS = 60
-RATE = 5.0
+START = 0.1                # spread of the vectors before training
+RATE = 1.0
+TURN = 0.05                # step of the softmax's weights
 SEED = 5
 
 # ASCII letters in lower case and all bytes of other letters; anything else is a space.
@@ -68,16 +71,17 @@ def passage_scores(text: bytes, scores: np.ndarray) -> float:
     return best if np.isfinite(best) else 0.0
 
 
-def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Score of every n-gram bucket and the intercept, from labelled texts.
+def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The vector of every n-gram bucket, the softmax's weights and its intercept, from labelled texts.
 
-    The n-gram vectors and the softmax's weights descend the same loss. Of two
-    classes only the difference of the softmax's rows matters, so one row is
-    kept. In each step a text is represented by its passage that scores highest.
+    Vectors and weights start at random and descend the same loss, each along
+    its own gradient. N-grams that no text holds have no part in any score. Of
+    two classes only the difference of the softmax's rows matters, so one row
+    is kept. In each step a text is represented by its passage that scores highest.
     """
     if len(np.unique(toxic)) < 2:
-        return np.zeros(BUCKETS, np.float32), float(np.where(toxic.sum() > 0, 4.0, -4.0))
-    # Four-byte numbers throughout: these two arrays are most of the memory taken.
+        return np.zeros((BUCKETS, WIDTH), np.float32), np.zeros(WIDTH, np.float32), 4.0 if toxic.sum() > 0 else -4.0
+    # Four-byte numbers throughout: these arrays are most of the memory taken.
     buckets, passages, first = [], [], [0]
     for text in texts:
         found, places = (np.concatenate(x) for x in zip(*n_grams(text)))
@@ -89,13 +93,18 @@ def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     number = np.bincount(passages, minlength=first[-1]) + PRIOR
     share = 0.5 / np.where(toxic == 1, toxic.mean(), 1 - toxic.mean()) / len(toxic)
 
+    # Only buckets that occur are trained.
+    used = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
+    places = np.zeros(BUCKETS, np.int32)
+    places[used] = np.arange(len(used))
+    buckets = places[buckets]
+
     random = np.random.default_rng(SEED)
-    vectors, weights, intercept = np.zeros((BUCKETS, WIDTH), np.float32), random.normal(size=WIDTH), 0.0
-    weights /= np.linalg.norm(weights)
-    moved = np.full(BUCKETS, 1e-12)
+    vectors = random.normal(scale=START, size=(len(used), WIDTH)).astype(np.float32)
+    weights, intercept = random.normal(scale=WIDTH ** -0.5, size=WIDTH).astype(np.float32), 0.0
+    moved, turned = np.full(vectors.shape, 1e-12, np.float32), np.full(WIDTH, 1e-12, np.float32)
     for step in range(STEPS):
-        scores = vectors @ weights
-        means = np.bincount(passages, scores[buckets], minlength=first[-1]) / number
+        means = np.bincount(passages, (vectors @ weights)[buckets], minlength=first[-1]) / number
         if step:
             top = np.array([a + means[a:b].argmax() for a, b in zip(first, first[1:])])
             chosen = np.zeros(first[-1])
@@ -105,14 +114,17 @@ def train(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
         at = np.add.reduceat(means * chosen, first[:-1]) + intercept
         error = (1.0 / (1.0 + np.exp(-np.clip(at, -30, 30))) - toxic) * share
         each = np.repeat(error, lengths) * chosen / number
-        slope = np.bincount(buckets, each[passages], minlength=BUCKETS)
-        moved += slope ** 2
-        change = RATE * slope / np.sqrt(moved + 0.01 * moved.max())
+        slope = np.bincount(buckets, each[passages], minlength=len(used)).astype(np.float32)
         pull = vectors.T @ slope
-        vectors -= np.outer(change, weights).astype(np.float32)
-        weights -= 0.5 * pull / (1.0 + np.abs(pull).max())
+        push = np.outer(slope, weights)
+        moved += push ** 2
+        vectors -= RATE * push / np.sqrt(moved + 0.01 * moved.max())
+        turned += pull ** 2
+        weights -= TURN * pull / np.sqrt(turned)
         intercept -= 2.0 * error.sum()
-    return (vectors @ weights).astype(np.float32), intercept
+    table = np.zeros((BUCKETS, WIDTH), np.float32)
+    table[used] = vectors
+    return table, weights, intercept
 
 
 def held_out(doc_id: Column) -> Column:
@@ -121,11 +133,19 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """A bounded sample of labelled texts outside the held-out fifth, as many of each label."""
+    """A bounded sample of labelled texts outside the held-out fifth, as many of each label.
+
+    A text of more than ``SAMPLE_BYTES`` is represented by that much of it, in
+    stretches at equal distances from its start to its end.
+    """
     usable = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
     order = lambda df: df.orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(SAMPLE)
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where(
-        F.octet_length("text").between(1, SAMPLE_BYTES))
+    whole, number = F.col("text").cast("binary"), SAMPLE_BYTES // STRETCH
+    stretches = F.transform(F.sequence(F.lit(0), F.lit(number - 1)), lambda k: F.substring(
+        whole, F.floor((F.length(whole) - STRETCH) * k / (number - 1)).cast("int") + 1, F.lit(STRETCH)))
+    texts = documents.where(F.octet_length("text") > 0).select(
+        "doc_id", F.when(F.length(whole) <= SAMPLE_BYTES, whole).otherwise(
+            F.aggregate(stretches, F.lit(b""), lambda text, stretch: F.concat(text, stretch))).alias("text"))
     found = []
     for label in (0, 1):
         chosen = order(usable.where(F.col("toxic") == label))
@@ -157,7 +177,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     every score is the same.
     """
     documents = read(spark, folder, "documents")
-    model = train(*training_texts(documents, read(spark, folder, "labels")))
-    return with_scores(documents, *model).select(
+    vectors, weights, intercept = train(*training_texts(documents, read(spark, folder, "labels")))
+    # A passage's average vector times the weights is the average of its n-grams' products.
+    return with_scores(documents, vectors @ weights, intercept).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

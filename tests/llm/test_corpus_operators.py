@@ -162,6 +162,17 @@ def test_packing_round_trip(spark, documents):
         assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_token_ids_of_very_long_runs():
+    import os
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer, encoding = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.load_encoding(folder)
+    space = " " * 150_000
+    for text in (f"a{space}b", f"a{space}", f"{space}\n", f"\n\t{space}\nb {space}!", f"a{space}<|endoftext|>{space}\u00a0c",
+                 f"{space}\x1cb", " " * 1_200_000 + "b", "a" * 1_200_000, "!" * 1_200_000, "1 " * 600_000):
+        assert packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids, text[-20:]
+
+
 def test_best_fit_fills_sequences():
     counts = {n: 50 + n % 7 for n in range(1, 101)}
     places = packing.best_fit(counts, 100)
@@ -248,12 +259,40 @@ def test_misspelt_words_share_their_score():
     clean = lambda: " ".join(draw.choices(PROSE[3].split() + ["market", "letter", "window", "garden"], k=60))
     bad = [clean() + f" {w} " + clean() for w in ("horrible", "disgusting", "worthless") for _ in range(40)]
     texts = [t.encode() for t in bad + [clean() for _ in range(120)]]
-    scores, intercept = toxicity.train(texts, np.repeat([1.0, 0.0], 120))
+    vectors, weights, intercept = toxicity.train(texts, np.repeat([1.0, 0.0], 120))
+    sizes = np.linalg.svd(vectors, compute_uv=False)
+    assert sizes[1] > 0.05 * sizes[0]        # the vectors don't all lie on one line
+    scores = vectors @ weights
     judge = lambda text: toxicity.passage_scores(text.encode(), scores) + intercept > 0
     assert judge("garden window disgustingg letter") and judge("a horribble market")
     assert not judge("garden window letter market sun rain") and not judge("")
 
 
+def test_toxicity_of_documents_held_out(spark, tables):
+    # Made-up texts, some of them long: every third holds an insult, once.
+    draw = random.Random(8)
+    words = "sun rain wind road tree house water stone light bird market letter window garden".split()
+    rows = []
+    for i in range(600):
+        text = draw.choices(words, k=6000 if i % 50 == 0 else draw.randint(20, 200))
+        if i % 3 == 0:
+            text[::40] = ["you disgusting worthless idiot"] * len(text[::40])
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    tables("documents", spark.createDataFrame([r[:2] for r in rows] + [(600, None), (601, "")], "doc_id long, text string"))
+    folder = tables("labels", spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(spark, folder).collect()}
+    assert len(got) == 602 and got[600].score == got[601].score
+    held = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 5 == 0]
+    assert all(got[i].held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i in got)
+    assert np.mean([got[i].predicted == toxic for i, _, toxic in held]) > 0.97
+
+
+def test_toxicity_without_documents_or_labels(spark, tables):
+    tables("documents", spark.createDataFrame([], "doc_id long, text string"))
+    folder = tables("labels", spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.toxicity_scores(spark, folder).collect() == []
+
+
 def test_surrogates_keep_format_and_stay_apart():
     key = b"k" * 32
     text = "Mr. Smith (Emily Smith, anna@mail.org, +1 (523) 555-1055, 10.0.0.7, 4111 1111 1111 1111), Иван Петров"  # made up
