@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlens.plans import feed, history, jobs, live, streams, topic, trips
+from fleetlens.plans import feed, history, jobs, live, places, streams, topic, trips
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     "ping_decode": topic.ping_decode,
@@ -49,6 +49,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_speed_quantiles": history.approx_speed_quantiles,
     "approx_fence_vehicles": history.approx_fence_vehicles,
     "route_speed_by_hour_of_day": history.route_speed_by_hour_of_day,
+    "speed_summary_store": history.speed_summary_store,
     "live_view_as_of": live.live_view_as_of,
     "live_view_export": live.live_view_export,
     "live_snapshot_read": live.live_snapshot_read,
@@ -74,6 +75,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "route_delay_report": trips.route_delay_report,
     "arrival_prediction": trips.arrival_prediction,
     "weather_delay_prediction": trips.weather_delay_prediction,
+    "revised_timetable": trips.revised_timetable,
+    "nearest_stop": places.nearest_stop,
+    "speed_along_route": places.speed_along_route,
+    "arrivals_from_positions": places.arrivals_from_positions,
+    "bunched_trips": places.bunched_trips,
     "stream_vehicle_flatten": streams.stream_vehicle_flatten,
     "stream_poll_counts": streams.stream_poll_counts,
     "stream_rejects": streams.stream_rejects,
@@ -83,6 +89,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "stream_process_ping_topic": streams.stream_process_ping_topic,
     "stream_live_view": streams.stream_live_view,
     "stream_trip_status": streams.stream_trip_status,
+    "stream_silent_vehicles": streams.stream_silent_vehicles,
     "stream_weather_enrich": streams.stream_weather_enrich,
     "stream_feed_to_topic": streams.stream_feed_to_topic,
 }

@@ -12,6 +12,7 @@ from fleetlens import config, schemas
 from fleetlens.functions import epoch_floor, point_geometry_coordinates
 from fleetlens.operators import history as H
 from fleetlens.operators.sequence_ordinal import with_ordinal
+from fleetlens.operators.summaries import add_speeds, speed_percentiles
 from fleetlens.session import new_location
 from fleetlens.sources.tables import is_stored, read_table
 
@@ -225,3 +226,11 @@ def route_speed_by_hour_of_day(spark: SparkSession, tables: str, start=None, end
             .agg(F.count(F.lit(1)).alias("pings"),
                  F.avg("speed").alias("avg_speed"),
                  (F.count(F.when(F.col("is_delayed"), 1)) / F.count(F.lit(1))).alias("inside_share")))
+
+
+def speed_summary_store(spark: SparkSession, tables: str, start=None, end=None,
+                        location: str | None = None) -> DataFrame:
+    """Speed percentiles per route for any range of whole hours, read from small stored summaries."""
+    location = location or new_location(spark, "speed-summaries")
+    add_speeds(read_table(spark, tables, "bus_history"), location)
+    return speed_percentiles(spark, location, start, end)

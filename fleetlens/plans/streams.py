@@ -93,6 +93,14 @@ def stream_trip_status(spark: SparkSession, tables: str, location: str | None =
     return spark.read.parquet(out).drop("trips")
 
 
+def stream_silent_vehicles(spark: SparkSession, tables: str, location: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Vehicles that fell silent, reported 300 seconds after their last valid ping."""
+    out, ckpt = _paths(spark, "stream-silences", location)
+    _run(S.silent_vehicles(_source(spark, tables, "ping_messages", files_per_batch), out, ckpt))
+    return spark.read.parquet(out).select(*S.SILENCE_COLUMNS)
+
+
 def _processed(spark: SparkSession, tables: str, location: str | None, files_per_batch,
                sinks) -> str:
     root = location or new_location(spark, "stream-process")

@@ -12,10 +12,11 @@ from fleetlens import config, schemas
 from fleetlens.functions import epoch_floor
 from fleetlens.operators import history as H
 from fleetlens.operators import live as L
-from fleetlens.operators.motion import next_state, vehicle_motion
+from fleetlens.operators.motion import latest_fixes, next_state, vehicle_motion
 from fleetlens.operators.validate import REJECT_REASONS, classify_pings, reject_rows, valid_pings
 from fleetlens.operators.weather import attach_weather
 from fleetlens.operators.producer import build_messages, route_filter
+from fleetlens.operators.sequence import floor_div, with_previous
 from fleetlens.plans.jobs import ProcessOutputs, compact_state, read_state, stage, write_state
 from fleetlens.plans.jobs import process_topic as run_batch
 from fleetlens.session import temporary_tables
@@ -26,6 +27,9 @@ from fleetlens.sources.topic import decode_pings
 # Consecutive trip ids that share a partition of the stored trip status.
 TRIPS_PER_PART = 100_000
 
+# Seconds of a vehicle's pings that are put in order together when silences are looked for.
+SILENCE_SLICE_SECONDS = 86_400
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -311,3 +315,50 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 def read_live(spark: SparkSession, root: str, as_of) -> DataFrame:
     """The live view written by ``process_topic`` as read at ``as_of``."""
     return L.visible(L.read_snapshot(spark, f"{root}/live"), as_of)
+
+
+SILENCE_COLUMNS = ("last_seq", "vid", "rt", "lat", "lon", "last_at", "silent_at")
+
+
+def silent_vehicles(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = Trigger(),
+                    seconds: int = config.LIVE_TTL_SECONDS) -> StreamingQuery:
+    """One row for each time a vehicle sends no valid ping for ``seconds``, as soon as the topic's clock shows it.
+
+    The clock is the latest broker time of any message. The last ping of each
+    vehicle that isn't silent yet is kept beside ``output`` by batch, with the
+    clock, so a batch reads and writes only the vehicles heard of lately. A
+    reported vehicle leaves that table and starts anew when it returns. A batch
+    that is run again replaces what it wrote.
+    """
+    open_pings = f"{output}-open"
+    columns = ("seq", "vid", "rt", "lat", "lon", "broker_ts")
+    wait = seconds * 1_000_000
+
+    def silences(rows: DataFrame) -> DataFrame:
+        ends = F.timestamp_micros(F.unix_micros("broker_ts") + wait)
+        return rows.select("seq", "vid", "rt", "lat", "lon", "broker_ts", ends).toDF(*SILENCE_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = stage(classify_pings(decode_pings(batch, keep=("seq", "key", "broker_ts"))).select(
+            *columns, "reason"), "silence-batch")
+        pings, clock = decoded.where("reason is null").select(*columns), decoded.agg(F.max(F.unix_micros("broker_ts"))).first()[0]
+        if batch_id and is_stored(spark, open_pings):
+            # The batch before wrote all vehicles still open, and the clock in a row without a vehicle.
+            before = spark.read.parquet(open_pings).where(F.col("batch_id") == batch_id - 1).select(*columns)
+            earlier = before.where("vid is null").select(F.unix_micros("broker_ts")).first()
+            clock = max(t for t in (clock, earlier and earlier[0], -1) if t is not None)
+            pings = pings.unionByName(before.where("vid is not null"))
+        if clock is None:
+            return
+        ordered = pings.withColumn("at", F.struct("broker_ts", "seq"))
+        gaps = with_previous(ordered, "vid", "at", ["seq", "vid", "rt", "lat", "lon", "broker_ts"],
+                             floor_div(F.unix_micros("broker_ts"), SILENCE_SLICE_SECONDS * 1_000_000))
+        returned = gaps.where(F.unix_micros("broker_ts") - F.unix_micros("_prev.broker_ts") >= wait).select("_prev.*")
+        last = stage(latest_fixes(ordered, "at"), "last-pings")
+        silent = F.lit(clock) - F.unix_micros("broker_ts") >= wait
+        _replace_batch(silences(returned.select(*columns).unionByName(last.where(silent).select(*columns))), output, batch_id)
+        now = spark.range(1).select(F.timestamp_micros(F.lit(clock)).alias("broker_ts"))
+        _replace_batch(last.where(~silent).select(*columns).unionByName(now, allowMissingColumns=True), open_pings, batch_id)
+
+    return _batch_sink(messages, checkpoint, trigger, write)

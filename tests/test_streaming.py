@@ -177,3 +177,27 @@ def test_poll_count_stream_reports_metrics(spark, scratch):
                if p.get("observedMetrics", {}).get("poll_counts")]
     assert metrics
     assert sum(int(m["polls"]) for m in metrics) == feed.poll_counts(spark, SCALE).count()
+
+
+def silences_by_hand(messages, valid_seqs, wait=300):
+    """(last seq, silent from) of every silence, by a loop over the topic in order of broker time."""
+    last, found = {}, []
+    clock = max(m.broker_ts for m in messages)
+    for m in sorted(messages, key=lambda m: (m.broker_ts, m.seq)):
+        vid = valid_seqs.get(m.seq)
+        if vid is not None:
+            if vid in last and (m.broker_ts - last[vid].broker_ts).total_seconds() >= wait:
+                found.append(last[vid])
+            last[vid] = m
+    found += [m for m in last.values() if (clock - m.broker_ts).total_seconds() >= wait]
+    return sorted((m.seq, m.broker_ts) for m in found)
+
+
+def test_silent_vehicles_in_any_split_and_after_a_restart(spark, scratch):
+    run_twice(spark, scratch, "ping_messages", "broker_ts",
+              lambda src: S.silent_vehicles(src, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    valid = {r.seq: r.vid for r in topic.ping_validate(spark, SCALE).collect()}
+    want = silences_by_hand(read_table(spark, SCALE, "ping_messages").collect(), valid)
+    assert want and sorted((r.last_seq, r.last_at) for r in got) == want
+    assert all((r.silent_at - r.last_at).total_seconds() == 300 and valid[r.last_seq] == r.vid for r in got)

@@ -38,21 +38,49 @@ def test_waits_and_gains_on_a_worked_example(spark, scratch):
     assert_same_rows(trips.route_delay_report(spark, folder).collect(), [("9", 4, 165.0, 0.25)])
 
 
-def test_arrival_predictions_beat_the_mean_on_later_trips(spark):
-    rows = trips.arrival_prediction(spark, tables("sf0.1")).where("arrived_at is not null")
-    left = F.unix_seconds("arrived_at") - F.unix_seconds("position_at")
-    error = F.abs(F.unix_seconds("arrived_at") - F.unix_seconds("predicted_at"))
-    later = rows.where("held_out").withColumns({"left": left, "error": error})
-    mean = rows.where("not held_out").agg(F.avg(left)).first()[0]
-    ours, plain = later.agg(F.avg("error"), F.avg(F.abs(F.col("left") - mean))).first()
-    assert ours < plain
+def mean_errors(rows, plain):
+    """Mean absolute error of ``rows.predicted`` and of ``plain``, against ``rows.actual``, in seconds."""
+    return rows.agg(F.avg(F.abs(F.col("predicted") - F.col("actual"))), F.avg(F.abs(plain - F.col("actual")))).first()
 
 
-def test_delay_predictions_cover_every_call(spark):
+def test_arrival_predictions_beat_the_timetable(spark):
     folder = tables("sf0.01")
-    rows = trips.weather_delay_prediction(spark, folder)
-    total, predicted, later = rows.agg(F.count("*"), F.count("predicted_delay_s"), F.count_if("held_out")).first()
-    assert total == predicted == trips.delayed_calls(spark, folder).count() and 0 < later < total
+    calls = spark.read.parquet(f"{folder}/stop_calls.parquet").drop("trip_id", "stop_id")
+    predicted = trips.arrival_prediction(spark, folder)
+    assert predicted.where("predicted_at is null or predicted_at < timestamp").isEmpty()
+    rows = predicted.join(calls, "call_id").where("arrived_at is not null and scheduled_at is not null").select(
+        F.unix_seconds("predicted_at").alias("predicted"), F.unix_seconds("arrived_at").alias("actual"),
+        F.unix_seconds("scheduled_at").alias("planned"))
+    ours, timetable = mean_errors(rows, F.col("planned"))
+    assert ours < 0.5 * timetable
+
+
+def test_later_arrivals_do_not_change_arrival_predictions(spark, scratch):
+    folder, cutoff = tables("sf0.001"), F.lit(trips.FIT_BEFORE).cast("timestamp")
+    for name in ("stops", "trip_positions"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    calls = spark.read.parquet(f"{folder}/stop_calls.parquet")
+    calls.withColumn("arrived_at", F.when(F.col("arrived_at") < cutoff, F.col("arrived_at"))).write.parquet(
+        f"{scratch}/stop_calls.parquet")
+    assert_same_rows(trips.arrival_prediction(spark, scratch).collect(), trips.arrival_prediction(spark, folder).collect())
+
+
+def test_delay_predictions_beat_the_mean(spark):
+    folder, cutoff = tables("sf0.01"), F.lit(trips.FIT_BEFORE).cast("timestamp")
+    known = trips.delayed_calls(spark, folder)
+    mean = known.where(F.col("arrived_at") < cutoff).agg(F.avg("delay_s")).first()[0]
+    predicted = trips.weather_delay_prediction(spark, folder)
+    assert predicted.where("predicted_delay_s is null").isEmpty() and predicted.where(F.col("made_at") < cutoff).isEmpty()
+    rows = predicted.join(known.select("call_id", F.col("delay_s").alias("actual")), "call_id").withColumnRenamed(
+        "predicted_delay_s", "predicted")
+    ours, plain = mean_errors(rows, F.lit(mean))
+    assert ours < 0.65 * plain
+
+
+def test_predictions_without_anything_to_learn_from(spark):
+    folder, early = tables("sf0.001"), "2024-03-01 00:00:00"
+    assert trips.arrival_prediction(spark, folder, early).where("predicted_at is null").isEmpty()
+    assert trips.weather_delay_prediction(spark, folder, early).where("predicted_delay_s is null").isEmpty()
 
 
 @pytest.mark.parametrize("ahead", ["positions", "calls"])
