@@ -8,9 +8,11 @@ a licence doesn't count again within its full notice.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from importlib.resources import files
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,12 +60,23 @@ class Detection(NamedTuple):
 def detect(words: bytes) -> list[Detection]:
     """Detections in ``words`` (lower case, single spaces, one at each end), by priority."""
     found: list[Detection] = []
+    # Detections of higher priority by start, with the farthest end of all up to each.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule in rules():
-        if rule.keyword in words:
-            for match in rule.pattern.finditer(words):
-                start, end = match.span()
-                if not any(d.start <= start and end <= d.end for d in found):
-                    found.append(Detection(start, end, rule.label))
+        if rule.keyword not in words:
+            continue
+        # Matches of one rule don't overlap, so they are only held against earlier rules.
+        new = []
+        for match in rule.pattern.finditer(words):
+            start, end = match.span()
+            before = bisect_right(starts, start)
+            if not before or ends[before - 1] < end:
+                new.append(Detection(start, end, rule.label))
+        if new:
+            found += new
+            by_start = sorted(found)
+            starts, ends = [d.start for d in by_start], list(accumulate((d.end for d in by_start), max))
     return found
 
 

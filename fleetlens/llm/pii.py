@@ -14,15 +14,17 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read
+from fleetlens.llm.tables import read, stage
 
 KEY = "surrogates-1"       # of the registered query; give a secret one for real data
 ROUNDS = 8
+MOST_ATTEMPTS = 5          # at keys under which no two values get the same surrogate
 
 # Given names by script and gender, as many in each list as to hide one well.
 GIVEN = (
@@ -72,7 +74,7 @@ GIVEN = (
 )
 TITLES = frozenset("""Mr Mrs Ms Miss Dr Prof Professor Sir Madam Herr Herrn Frau Fräulein M Mme Mlle Monsieur Madame
     Mademoiselle Maître Sr Sra Srta Señor Señora Señorita Don Doña""".split())
-NAMES = {name: (tuple(names.split()), at) for names in GIVEN for at, name in enumerate(names.split())}
+NAMES = {name: tuple(names.split()) for names in GIVEN for name in names.split()}
 
 # Letters that may stand for each other.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -212,16 +214,30 @@ def email(text: str, key: bytes) -> str:
 
 def person(text: str, key: bytes) -> str:
     """Titles and particles kept; each name is replaced by itself, so short and full forms still agree."""
-    def name(match: re.Match) -> str:
-        word = match[0]
-        if word in TITLES or word[0].islower():
-            return word
-        if word in NAMES:
-            names, at = NAMES[word]
-            # By at least one place, so that no name stands for itself.
-            return names[(at + 1 + permuted([0, 0], [1, len(names) - 1], key)[1]) % len(names)]
-        return letters(word, key)
-    return LETTERS.sub(name, text)
+    return LETTERS.sub(lambda m: m[0] if m[0] in TITLES or m[0][0].islower() else name(m[0], key), text)
+
+
+@lru_cache(maxsize=64)
+def next_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """For each name of a list the one that follows it in a keyed order, so none stands for itself."""
+    order = sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key, digest_size=16).digest())
+    return dict(zip(order, [*order[1:], order[0]]))
+
+
+def name(word: str, key: bytes) -> str:
+    """Another name, in the same case: EMMA and Emma get one name.
+
+    Listed names permute among themselves. Others are permuted until the result
+    isn't a listed name, so the two kinds never get the same surrogate.
+    """
+    if word.isupper() and len(word) > 1:
+        return name(word.capitalize(), key).upper() if word != word.capitalize() else letters(word, key)
+    if word in NAMES:
+        return next_names(NAMES[word], key)[word]
+    new = letters(word, key)
+    while new in NAMES:
+        new = letters(new, key)
+    return new
 
 
 def name_parts(text: str) -> set[str]:
@@ -236,7 +252,9 @@ RULES: dict[str, Callable[[str, bytes], str]] = {
 def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """``text`` with surrogates, and what was replaced: (kind, value, surrogate).
 
-    Parts of a person's name are replaced wherever they stand alone in the text.
+    Parts of a person's name are replaced wherever they stand alone in the text,
+    also in capitals. In small letters they could be ordinary words; there they
+    are replaced where two of them follow each other.
     """
     if not HINT.search(text):
         return text, []
@@ -250,11 +268,15 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
 
     matches = list(FOUND.finditer(text))
     parts = set().union(*(name_parts(m[0]) for m in matches if m.lastgroup == "person"))
+    parts |= {p.upper() for p in parts}
+    small = "|".join(map(re.escape, sorted({p.lower() for p in parts}, key=len, reverse=True)))
+    both = re.compile(rf"(?<!\w)(?:{small})(?:[ -](?:{small}))+(?!\w)") if parts else None
     alone = lambda m: swap("person", m[0]) if m[0] in parts else m[0]
+    written_small = lambda m: swap("person", m[0].title()).lower()
     out, at = [], 0
     for match in [*matches, None]:
         between = text[at:match.start() if match else len(text)]
-        out.append(LETTERS.sub(alone, between) if parts else between)
+        out.append(both.sub(written_small, LETTERS.sub(alone, between)) if parts else between)
         if match:
             out.append(swap(match.lastgroup, match[0]))
             at = match.end()
@@ -293,8 +315,16 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = KEY) -> DataFra
     """Every document's text with surrogates for personal data, and how many were put in.
 
     A null text stays null; texts without personal data stay as they are.
-    Repeated rows get equal results.
+    Repeated rows get equal results. Should two values get the same surrogate
+    anywhere in the corpus, all are dealt anew under another key.
     """
-    return pseudonymized(read(spark, folder, "documents"), key).select(
+    documents = read(spark, folder, "documents")
+    for attempt in range(MOST_ATTEMPTS):
+        rows = stage(pseudonymized(documents, key + "+" * attempt), "surrogates")
+        if colliding_surrogates(rows.select(F.explode("entities").alias("e")).select("e.*")).isEmpty():
+            break
+    else:
+        raise ValueError("different values keep getting the same surrogate")
+    return rows.select(
         "doc_id", "text", F.size("entities").cast("long").alias("n_replaced"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("entities", lambda e: e["kind"]))), ",").alias("kinds"))

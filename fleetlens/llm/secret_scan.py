@@ -64,6 +64,7 @@ PAIR_RATE = 0.065          # chance that two letters of ordinary text are equal
 LEAST_RANDOM = 0.001       # combined probability below which a token isn't random
 LENGTHS = (32, 64)         # limits between the length classes of the discovery control
 FALSE_SHARE = 0.01         # expected share of ordinary tokens among those reported
+BLOCK = 256                # matches whose places are added up together
 MOST_EVIDENCE = 30         # powers of ten of evidence that are told apart
 
 
@@ -89,7 +90,9 @@ def placed(text: Column, pattern: str, groups: tuple[int, ...] = ()) -> Column:
     """Matches of ``pattern`` as structs of start, end (code points) and the given groups.
 
     The text between matches and the matches themselves add up to the places.
-    Splitting is only done for texts with a match.
+    They are added up in blocks, and so are the blocks: a running list over all
+    matches would be copied for each of them. Splitting is only done for texts
+    with a match.
     """
     match = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(
@@ -105,8 +108,24 @@ def placed(text: Column, pattern: str, groups: tuple[int, ...] = ()) -> Column:
                          *[part[f"g{g}"].alias(f"g{g}") for g in groups])
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
-    return F.when(F.size(match) == 0, empty).otherwise(F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"]))
+    def add_up(some: Column) -> Column:
+        return F.aggregate(some, F.struct(F.lit(0).alias("at"), empty.alias("found")), step)
+
+    def block_start(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + block["at"]))
+
+    def in_blocks(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda k: add_up(F.slice(parts, k * BLOCK + 1, F.lit(BLOCK))))
+
+    def moved(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), block_start)
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda block, at: F.transform(
+            block["found"], lambda f: f.withField("start", f["start"] + at).withField("end", f["end"] + at))))
+
+    # Each step is the only element of an array, so that the next one reads it without working it out again.
+    many = F.get(F.transform(F.transform(F.array(parts), in_blocks), moved), F.lit(0))
+    return (F.when(F.size(match) == 0, empty).when(F.size(match) <= BLOCK, add_up(parts)["found"]).otherwise(many))
 
 
 def tail(z: Column) -> Column:

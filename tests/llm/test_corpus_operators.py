@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -141,6 +142,35 @@ def test_known_secrets_are_cut_out_whole(spark):
         'é [secret]" x', "token: abc", "[secret] [secret]"]
 
 
+def spans_by_hand(text):
+    """Known secrets of a text as kind:start:end, by start and then by kind."""
+    kinds = [("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 6),
+             ("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)]
+    found = [(m.start(), k, m.end()) for k, (_, pattern, least) in enumerate(kinds)
+             for m in re.finditer(pattern, text or "", re.A) if len(m[m.lastindex or 0]) >= least]
+    return ",".join(f"{kinds[k][0]}:{start}:{end}" for start, k, end in sorted(found))
+
+
+def test_known_secrets_as_by_hand(spark, tables):
+    # Made-up credentials between ordinary words; some texts hold more of them than are added up in one block.
+    draw = random.Random(6)
+    parts = ["sun", "é", "\U0001F600", "password: abc", "Token='abcdef'", "api_key=x1/y2+z3", "secret =  0123456789abcdef0123456789abcdef",
+             "AKIA" + "A1B2" * 4, "AKIA123", "0f" * 12, "0f" * 11, "APIKEY:AKIA" + "Z" * 20, "passwd=", '"token": "a.b-c_d="', "\n"]
+    rows = [(i, " ".join(draw.choices(parts, k=n))) for i, n in enumerate([0, 1, 5, 20, 100, 700, 700, 3000] * 3)] + [(99, None)]
+    got = secret_scan.secret_spans(spark, tables("documents", spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    for row in got:
+        spans = spans_by_hand(dict(rows)[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [spans.count(k) for k in ("assign", "access", "hex")]
+        assert set(filter(None, spans.split(","))) <= set(row.spans.split(","))
+
+
+def test_a_text_with_very_many_secrets(spark):
+    text = " ".join(["0123456789abcdef01234567"] * 60_000)      # made-up keys
+    row = spark.createDataFrame([(text,)], "text string").select(secret_scan.placed(F.col("text"), secret_scan.HEX).alias("s")).first()
+    assert [(s.start, s.end) for s in row.s] == [(25 * i, 25 * i + 24) for i in range(60_000)]
+
+
 def test_packing_round_trip(spark, documents):
     import os
     from tokenizers import Tokenizer
@@ -340,6 +370,33 @@ def test_lone_given_names_follow_and_words_stay():
     assert all(pii.person(name, b"k" * 32) != name for name in pii.NAMES)
 
 
+def test_names_in_other_case_are_replaced():
+    text, found = pii.replaced("Dr. Emma Smith met EMMA SMITH and emma smith; a smith has SMITH's iron.", b"k" * 32)  # made up
+    first, last = found[0][2].split()[1:]
+    assert text == (f"Dr. {first} {last} met {first.upper()} {last.upper()} and {first.lower()} {last.lower()}; "
+                    f"a smith has {last.upper()}'s iron.")
+
+
+def test_listed_names_change_places_in_a_keyed_order():
+    for names in {pii.NAMES[n] for n in pii.NAMES}:
+        one, other = ([pii.name(n, key) for n in names] for key in (b"a" * 32, b"b" * 32))
+        assert sorted(one) == sorted(names) == sorted(other) and one != other
+        steps = {(names.index(new) - at) % len(names) for at, new in enumerate(one)}
+        assert 0 not in steps and len(steps) > 3        # one known pair doesn't give away the others
+    assert not {pii.name(f"{a}{b}{c}a", b"a" * 32) for a in "BCDFGLMNPRST" for b in "aeiou" for c in "bcdfglmnrst"
+                if f"{a}{b}{c}a" not in pii.NAMES} & set(pii.NAMES)
+
+
+def test_colliding_surrogates_are_dealt_anew(spark, tables, monkeypatch):
+    # Made-up texts; under the first key all names become one.
+    plain = pii.person
+    first = pii.hashlib.blake2b(pii.hashlib.blake2b(b"x").digest() + b"person").digest()
+    monkeypatch.setitem(pii.RULES, "person", lambda value, key: "Mr Same" if key == first else plain(value, key))
+    folder = tables("documents", spark.createDataFrame([(1, "Mr Brown"), (2, "Mr Green"), (3, None)], "doc_id long, text string"))
+    texts = [r.text for r in pii.surrogate_texts(spark, folder, "x").orderBy("doc_id").collect()]
+    assert len(set(texts)) == 3 and texts[2] is None and not {"Mr Same", "Mr Brown", "Mr Green"} & set(texts)
+
+
 @pytest.mark.parametrize("name", ["王伟", "محمد", "דוד", "김민준", "राम", "Öğüş"])
 def test_names_in_any_script_are_replaced(name):
     text, found = pii.replaced(f"Dr. {name}", b"k" * 32)  # made up
@@ -351,6 +408,16 @@ def test_values_that_stay_are_not_counted(monkeypatch):
     assert pii.replaced("Dr. Smith", b"k" * 32) == ("Dr. Smith", [])  # made up
 
 
+def test_detections_inside_others_are_found_at_any_number():
+    text = b" " + b"licensed under the apache license version 2.0 and the mit license or cc by 4.0 of the gnu gpl " * 300
+    kept = []
+    for rule in licenses.rules():
+        if rule.keyword in text:
+            kept += [licenses.Detection(*m.span(), rule.label) for m in rule.pattern.finditer(text)
+                     if not any(d.start <= m.start() and m.end() <= d.end for d in kept)]
+    assert licenses.detect(text) == kept and len(kept) >= 600
+
+
 def test_licence_names_inside_notices_count_once():
     row = licenses.scanned("Licensed under the Apache License, Version 2.0. See the MIT licence. Or CC-BY 4.0")
     assert row[1:6] == (2, 3, 13, "apache,cc-by", "apache,apache-2.0,cc-by,cc-by-4.0")
