@@ -31,7 +31,8 @@ from fleetlens.llm.tables import read, stage
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k"
-PART_PIECES = 1 << 20      # pieces ranked together, about
+LEAST_PARTS = 256          # that the pieces of one size are ranked in
+PART_PIECES = 1 << 16      # pieces of all sizes for each further part
 
 # The vocabulary's split pattern and its special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,9 +142,9 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Pieces of a size are ranked in parts, by hash, and the parts numbered one
     after the other, so a size that many documents share is no single task's
-    work. There are as many parts as the number of pieces calls for.
+    work. The number of parts grows with the number of pieces.
     """
-    salts = pieces.count() // PART_PIECES + 1
+    salts = LEAST_PARTS + pieces.count() // PART_PIECES
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
     salted = pieces.withColumn("salt", salt)
     parts = salted.groupBy("length", "salt").agg(F.count("*").alias("number"))
