@@ -33,6 +33,9 @@ POLLED_ROUTES = ("3", "4", "9", "20", "66", "146", "147", "151")
 # Seconds a live-view row stays visible after its write.
 LIVE_TTL_SECONDS = 300
 
+# Longest pause between two pings of a vehicle within one period of service, in seconds.
+SERVICE_GAP_SECONDS = 300
+
 # Seconds a cached weather observation is reused before a new one is taken.
 WEATHER_REFRESH_SECONDS = 600
 

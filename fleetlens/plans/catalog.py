@@ -41,6 +41,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "history_dedup": history.history_dedup,
     "last_known_positions": history.last_known_positions,
     "vehicle_tracks": history.vehicle_tracks,
+    "simplified_tracks": history.simplified_tracks,
     "route_speed_by_weather": history.route_speed_by_weather,
     "fence_share_per_route": history.fence_share_per_route,
     "vehicles_per_route_bucket": history.vehicles_per_route_bucket,
@@ -50,6 +51,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "approx_fence_vehicles": history.approx_fence_vehicles,
     "route_speed_by_hour_of_day": history.route_speed_by_hour_of_day,
     "speed_summary_store": history.speed_summary_store,
+    "route_speed_changes": history.route_speed_changes,
     "live_view_as_of": live.live_view_as_of,
     "live_view_export": live.live_view_export,
     "live_snapshot_read": live.live_snapshot_read,
@@ -90,6 +92,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "stream_live_view": streams.stream_live_view,
     "stream_trip_status": streams.stream_trip_status,
     "stream_silent_vehicles": streams.stream_silent_vehicles,
+    "stream_service_periods": streams.stream_service_periods,
     "stream_weather_enrich": streams.stream_weather_enrich,
     "stream_feed_to_topic": streams.stream_feed_to_topic,
 }

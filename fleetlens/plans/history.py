@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from fleetlens import config, schemas
 from fleetlens.functions import epoch_floor, point_geometry_coordinates
 from fleetlens.operators import history as H
+from fleetlens.operators.changes import speed_changes
 from fleetlens.operators.sequence_ordinal import with_ordinal
 from fleetlens.operators.summaries import add_speeds, speed_percentiles
+from fleetlens.operators.tracks import simplified
 from fleetlens.session import new_location
 from fleetlens.sources.tables import is_stored, read_table
 
@@ -234,3 +236,14 @@ def speed_summary_store(spark: SparkSession, tables: str, start=None, end=None,
     location = location or new_location(spark, "speed-summaries")
     add_speeds(read_table(spark, tables, "bus_history"), location)
     return speed_percentiles(spark, location, start, end)
+
+
+def route_speed_changes(spark: SparkSession, tables: str, start=None, end=None, shortest: int = 12,
+                        price: float = 60.0) -> DataFrame:
+    """When each route's speed changed for good, such as by roadworks or a new lane, and by how much."""
+    return speed_changes(route_speed_buckets(history(spark, tables, start, end)), shortest, price)
+
+
+def simplified_tracks(spark: SparkSession, tables: str, start=None, end=None, metres: float = 25.0) -> DataFrame:
+    """Track lines light enough to draw: the few points that keep the line within ``metres`` of every position."""
+    return simplified(history(spark, tables, start, end), metres)

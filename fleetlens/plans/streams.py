@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens import config
 from fleetlens.operators import live as L
+from fleetlens.operators.periods import read_periods
 from fleetlens.plans.feed import kept_weather
 from fleetlens.plans.jobs import ProcessOutputs
 from fleetlens.session import new_location
@@ -101,6 +103,15 @@ def stream_silent_vehicles(spark: SparkSession, tables: str, location: str | Non
     return spark.read.parquet(out).select(*S.SILENCE_COLUMNS)
 
 
+def stream_service_periods(spark: SparkSession, tables: str, location: str | None = None,
+                           files_per_batch: int | None = None,
+                           gap_seconds: int = config.SERVICE_GAP_SECONDS) -> DataFrame:
+    """Each vehicle's periods of service, kept current and joined up when late pings close a gap."""
+    out, ckpt = _paths(spark, "stream-service", location)
+    _run(S.service_periods(_source(spark, tables, "ping_messages", files_per_batch), out, ckpt, gap_seconds=gap_seconds))
+    return read_periods(spark, out, gap_seconds)
+
+
 def _processed(spark: SparkSession, tables: str, location: str | None, files_per_batch,
                sinks) -> str:
     root = location or new_location(spark, "stream-process")

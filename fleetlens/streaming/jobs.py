@@ -13,6 +13,7 @@ from fleetlens.functions import epoch_floor
 from fleetlens.operators import history as H
 from fleetlens.operators import live as L
 from fleetlens.operators.motion import latest_fixes, next_state, vehicle_motion
+from fleetlens.operators.periods import add_pings
 from fleetlens.operators.validate import REJECT_REASONS, classify_pings, reject_rows, valid_pings
 from fleetlens.operators.weather import attach_weather
 from fleetlens.operators.producer import build_messages, route_filter
@@ -362,3 +363,17 @@ def silent_vehicles(messages: DataFrame, output: str, checkpoint: str, trigger:
         _replace_batch(last.where(~silent).select(*columns).unionByName(now, allowMissingColumns=True), open_pings, batch_id)
 
     return _batch_sink(messages, checkpoint, trigger, write)
+
+
+def service_periods(messages: DataFrame, output: str, checkpoint: str, trigger: Trigger = Trigger(),
+                    gap_seconds: int = config.SERVICE_GAP_SECONDS) -> StreamingQuery:
+    """When each vehicle was in service, by event time; ``read_periods`` gives the result.
+
+    Late pings count however late they are: they extend a period, join two
+    or form their own. See ``operators.periods`` for how they are stored.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pings = valid_pings(classify_pings(decode_pings(batch))).select("vid", "event_time")
+        add_pings(pings, output, batch_id, gap_seconds)
+
+    return _batch_sink(messages, checkpoint, trigger, write)
