@@ -95,4 +95,5 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "stream_service_periods": streams.stream_service_periods,
     "stream_weather_enrich": streams.stream_weather_enrich,
     "stream_feed_to_topic": streams.stream_feed_to_topic,
+    "stream_landed_feed_to_history": streams.stream_landed_feed_to_history,
 }

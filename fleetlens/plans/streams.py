@@ -19,6 +19,7 @@ from fleetlens.plans.jobs import ProcessOutputs
 from fleetlens.session import new_location
 from fleetlens.sources.tables import read_stream_table
 from fleetlens.streaming import jobs as S
+from fleetlens.streaming.landed import landed_feed, read_landed_history
 
 LIVE_AS_OF = "2024-03-06 00:00:00"
 
@@ -158,3 +159,13 @@ def stream_feed_to_topic(spark: SparkSession, tables: str, location: str | None
     return spark.read.parquet(f"{root}/out").drop("batch_id")
 
 
+
+
+def stream_landed_feed_to_history(spark: SparkSession, tables: str, location: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """The whole system live: landed polls and weather in, history rows out, corrected when weather comes late."""
+    root = location or new_location(spark, "stream-landed")
+    _run(landed_feed(_source(spark, tables, "vehicle_responses", files_per_batch),
+                     _source(spark, tables, "weather_responses", files_per_batch),
+                     f"{root}/tables", f"{root}/checkpoint"))
+    return read_landed_history(spark, f"{root}/tables")
