@@ -61,7 +61,7 @@ def speed_changes(buckets: DataFrame, shortest: int = 12, price: float = 60.0) -
     median; each route's cut has the smallest total. Buckets without a time
     or a finite speed are skipped, and a null route is a route of its own.
     A task holds one route's buckets: some 100,000 a year, however many
-    pings are behind them.
+    pings are behind them. A year of one route takes about two minutes.
     """
     series = (buckets.where(F.col("time").isNotNull() & (F.abs("avg_speed") < float("inf")))
               .select("route_id", F.unix_micros("time").alias("at"), "avg_speed"))

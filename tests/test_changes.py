@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import insort
 from datetime import datetime, timedelta
 from statistics import median
 
@@ -22,12 +23,19 @@ def cost(speeds, price):
 
 
 def smallest_total(speeds, shortest, price):
-    """Cost of the best cut, trying every start of every last stretch."""
+    """Cost of the best cut, trying every stretch; a further speed adds its distance from the middle two."""
     if len(speeds) < 2 * shortest:
         return cost(speeds, price)
     best = [0.0] + [float("inf")] * len(speeds)
-    for end in range(shortest, len(speeds) + 1):
-        best[end] = min(best[a] + cost(speeds[a:end], price) for a in range(end - shortest + 1))
+    for start in range(len(speeds)):
+        part, spread = [speeds[start]], 0.0
+        for end in range(start + 1, len(speeds) + 1):
+            if end - start >= shortest:
+                best[end] = min(best[end], best[start] + spread + price)
+            if end < len(speeds):
+                x, low, high = speeds[end], part[(len(part) - 1) // 2], part[len(part) // 2]
+                spread += max(low - x, x - high, 0.0)
+                insort(part, x)
     return best[-1]
 
 
@@ -65,7 +73,7 @@ def test_no_buckets_give_no_stretches(spark):
     assert speed_changes(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_changes_of_the_stored_history(spark, scale):
     series = {}
     for r in history.avg_speed_per_route(spark, tables(scale)).collect():
