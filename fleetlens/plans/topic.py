@@ -254,19 +254,18 @@ def route_speed_without_repeats(spark: SparkSession, tables: str,
             .agg(F.count(F.lit(1)).alias("pings"), F.avg("speed").alias("avg_speed")))
 
 
-def approx_top_vehicles(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def approx_top_vehicles(spark: SparkSession, tables: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """The ``k`` keys sending the most messages, malformed messages included.
 
-    Counts combine map-side, the shuffle carries one row per key and
-    partition, and the top ``k`` are kept per partition before the final
-    pick, so memory stays bounded by the number of distinct keys per task.
+    A frequent-items sketch holds at most ``tracked`` keys a task, however
+    many there are. Counts are off by at most about ``3.5 / tracked`` of all
+    messages, and exact while there are no more keys than that.
     """
-    counts = (messages(spark, tables).groupBy("key")
-              .agg(F.count(F.lit(1)).cast("double").alias("approx_messages")))
-    top = counts.orderBy(F.desc("approx_messages"), F.asc("key")).limit(int(k))
+    heaviest = F.call_function("approx_top_k", F.col("key"), F.lit(int(k)), F.lit(int(tracked)))
+    top = messages(spark, tables).agg(heaviest.alias("_top")).select(F.inline("_top"))
     return top.select(
-        F.row_number().over(Window.orderBy(F.desc("approx_messages"), F.asc("key")))
-        .cast("int").alias("rank"), "key", "approx_messages")
+        F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))).cast("int").alias("rank"),
+        F.col("item").alias("key"), F.col("count").cast("double").alias("approx_messages"))
 
 
 def vehicle_reporting_gaps(spark: SparkSession, tables: str,
