@@ -75,6 +75,24 @@ def distinct_polls(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["poll_id"])
 
 
+def new_polls(polls: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Polls that no earlier batch has seen, each once; their ids are added to the table at ``path``.
+
+    The table is stored by date of the poll, and only the batch's own dates
+    are read. A batch that is run again finds the same polls new.
+    """
+    spark = polls.sparkSession
+    new = stage(feeds.distinct_polls(polls).withColumn("poll_date", F.to_date("polled_at")), "polls")
+    if is_stored(spark, path):
+        # One row for each date reaches the driver.
+        dates = [r[0] for r in new.select("poll_date").distinct().collect()]
+        seen = spark.read.parquet(path).where(F.col("poll_date").isin(dates) & (F.col("batch_id") < batch_id))
+        new = stage(new.join(seen, ["poll_date", "poll_id"], "left_anti"), "new-polls")
+    (new.select("poll_id", "poll_date", F.lit(int(batch_id)).alias("batch_id"))
+     .write.partitionBy("poll_date", "batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+    return new.drop("poll_date")
+
+
 def flatten_vehicles(responses: DataFrame, output: str, checkpoint: str,
                      trigger: Trigger = Trigger()) -> StreamingQuery:
     """One row per vehicle element of each good poll, written as polls land."""
@@ -252,28 +270,24 @@ def weather_enrich(responses: DataFrame, kept_weather: DataFrame, output: str, c
     joined with it by the batch as-of join; output partitions are per batch
     and replaced on a re-run of that batch.
     """
-    flat = feeds.flatten_vehicles(distinct_polls(responses), dedupe=False).select(
-        "poll_id", "pos", "vid", "polled_at")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        att = attach_weather(batch, kept_weather)
-        _replace_batch(att, output, batch_id)
+        polls = new_polls(batch, f"{output}-polls", batch_id)
+        flat = feeds.flatten_vehicles(polls, dedupe=False).select("poll_id", "pos", "vid", "polled_at")
+        _replace_batch(attach_weather(flat, kept_weather), output, batch_id)
 
-    return _batch_sink(flat, checkpoint, trigger, write)
+    return _batch_sink(responses, checkpoint, trigger, write)
 
 
 def feed_to_topic(responses: DataFrame, kept_weather: DataFrame, output: str, checkpoint: str,
                   trigger: Trigger = Trigger(),
                   routes=config.POLLED_ROUTES) -> StreamingQuery:
     """The producer as a stream: each batch's polled elements published as keyed messages."""
-    flat = feeds.flatten_vehicles(distinct_polls(responses), dedupe=False,
-                                  keep_element=True)
-    on_routes = route_filter(flat, routes)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(build_messages(attach_weather(batch, kept_weather)), output, batch_id)
+        polls = new_polls(batch, f"{output}-polls", batch_id)
+        on_routes = route_filter(feeds.flatten_vehicles(polls, dedupe=False, keep_element=True), routes)
+        _replace_batch(build_messages(attach_weather(on_routes, kept_weather)), output, batch_id)
 
-    return _batch_sink(on_routes, checkpoint, trigger, write)
+    return _batch_sink(responses, checkpoint, trigger, write)
 
 
 def _replace_batch(df: DataFrame, output: str, batch_id: int) -> None:

@@ -27,7 +27,7 @@ from fleetlens.plans.jobs import compact_state, read_state, stage, write_state
 from fleetlens.sources import feeds
 from fleetlens.sources.tables import is_stored
 from fleetlens.sources.topic import decode_pings
-from fleetlens.streaming.jobs import Trigger, _batch_sink, _replace_batch
+from fleetlens.streaming.jobs import Trigger, _batch_sink, _replace_batch, new_polls
 
 STORED = ["poll_id", "pos", "polled_at", *schemas.HISTORY_COLUMNS[1:], "event_date"]
 
@@ -38,20 +38,6 @@ def _write_parts(rows: DataFrame, path: str) -> None:
      .mode("overwrite").parquet(path))
 
 
-def _new_polls(polls: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Polls that no earlier batch has seen, each once. Only ids of the same dates are compared."""
-    spark = polls.sparkSession
-    new = stage(feeds.distinct_polls(polls).withColumn("poll_date", F.to_date("polled_at")), "polls")
-    if is_stored(spark, path):
-        # One row for each date reaches the driver.
-        dates = [r[0] for r in new.select("poll_date").distinct().collect()]
-        seen = spark.read.parquet(path).where(F.col("poll_date").isin(dates) & (F.col("batch_id") < batch_id))
-        new = stage(new.join(seen, ["poll_date", "poll_id"], "left_anti"), "new-polls")
-    (new.select("poll_id", "poll_date", F.lit(int(batch_id)).alias("batch_id"))
-     .write.partitionBy("poll_date", "batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
-    return new.drop("poll_date")
-
-
 def _with_weather(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """History rows with the weather in effect at their poll; what they had before is in ``_was``."""
     was = F.struct("weather_condition", "temperature")
@@ -94,7 +80,7 @@ def landed_feed(polls: DataFrame, weather: DataFrame, root: str, checkpoint: str
         if since is not None and is_stored(spark, history):
             _correct_weather(history, since, kept, batch_id)
 
-        fresh = _new_polls(batch.where("poll_id is not null").select(*polls.columns), f"{root}/polls", batch_id)
+        fresh = new_polls(batch.where("poll_id is not null").select(*polls.columns), f"{root}/polls", batch_id)
         elements = route_filter(feeds.flatten_vehicles(fresh, keep_element=True, dedupe=False), routes)
         no_weather = elements.selectExpr("*", "string(null) condition", "double(null) temperature", "double(null) wind_speed")
         messages = build_messages(no_weather).withColumnRenamed("timestamp_produced", "polled_at")
