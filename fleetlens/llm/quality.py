@@ -205,13 +205,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
-    The estimates come from a first pass that stores numbers only; the second
-    pass measures each text again beside them, so no text is shuffled.
+    Texts are measured once and stored beside their statistics, so the passes
+    for the estimates read numbers only, and no text is shuffled.
     """
     groups = ["lang", "source"]
-    statistics = stage(measured(documents, groups), "text-statistics")
-    estimates = robust_estimates(statistics, groups)
     row = free_name(documents, "row")
     inner = documents.select(F.struct("*").alias(row), "text", *groups)
-    scored = judged(with_statistics(inner).withColumns(features()), estimates, groups)
+    statistics = stage(with_statistics(inner).drop("text").withColumns(features()), "text-statistics")
+    scored = judged(statistics, robust_estimates(statistics, groups), groups)
     return scored.where("kept").select(f"{row}.*")
