@@ -279,9 +279,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mark``; ``n_chars`` follows."""
     base, tokens = free_name(documents, "base"), free_name(documents, "tokens")
-    narrow = documents.select("text")
-    limits = evidence_limits(stage(with_spans(narrow, base, tokens).select(tokens), "secret-tokens"), tokens)
-    found = with_spans(documents, base, tokens).withColumn(base, all_spans(F.col(base), F.col(tokens), limits))
+    found = stage(with_spans(documents, base, tokens), "secret-spans")
+    found = found.withColumn(base, all_spans(F.col(base), F.col(tokens), evidence_limits(found, tokens)))
     text = F.col("text")
 
     def step(done: Column, span: Column) -> Column:
