@@ -19,6 +19,7 @@ STREAMS = [
     "stream_feed_to_topic",
     "stream_landed_feed_to_history",
     "stream_service_periods",
+    "stream_process_ping_topic",
 ]
 
 
