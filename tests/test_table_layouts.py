@@ -20,6 +20,7 @@ STREAMS = [
     "stream_landed_feed_to_history",
     "stream_service_periods",
     "stream_process_ping_topic",
+    "stream_poll_counts",
 ]
 
 
