@@ -21,6 +21,7 @@ STREAMS = [
     "stream_service_periods",
     "stream_process_ping_topic",
     "stream_poll_counts",
+    "stream_reject_rate",
 ]
 
 
