@@ -22,6 +22,7 @@ STREAMS = [
     "stream_process_ping_topic",
     "stream_poll_counts",
     "stream_reject_rate",
+    "stream_route_speed",
 ]
 
 
