@@ -23,6 +23,7 @@ STREAMS = [
     "stream_poll_counts",
     "stream_reject_rate",
     "stream_route_speed",
+    "stream_rejects",
 ]
 
 
