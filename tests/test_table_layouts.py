@@ -24,6 +24,7 @@ STREAMS = [
     "stream_reject_rate",
     "stream_route_speed",
     "stream_rejects",
+    "stream_silent_vehicles",
 ]
 
 
