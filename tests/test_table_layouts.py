@@ -25,6 +25,7 @@ STREAMS = [
     "stream_route_speed",
     "stream_rejects",
     "stream_silent_vehicles",
+    "stream_trip_status",
 ]
 
 
