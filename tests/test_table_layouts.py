@@ -26,6 +26,7 @@ STREAMS = [
     "stream_rejects",
     "stream_silent_vehicles",
     "stream_trip_status",
+    "stream_vehicle_flatten",
 ]
 
 
