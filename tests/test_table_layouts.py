@@ -27,6 +27,7 @@ STREAMS = [
     "stream_silent_vehicles",
     "stream_trip_status",
     "stream_vehicle_flatten",
+    "stream_vehicle_speed",
 ]
 
 
