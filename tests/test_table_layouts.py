@@ -28,6 +28,7 @@ STREAMS = [
     "stream_trip_status",
     "stream_vehicle_flatten",
     "stream_vehicle_speed",
+    "stream_weather_enrich",
 ]
 
 
