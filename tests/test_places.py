@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from fleetlens import schemas
 from fleetlens.operators.nearest import nearest_places
 from fleetlens.operators.paths import MATCHED, match, passing_times, speeds_along_paths
 from fleetlens.plans import places
@@ -50,6 +51,48 @@ def test_nearest_of_no_places(spark):
     assert sorted((r.id, r.place_id, r.distance_m) for r in got) == [(1, None, None), (2, None, None)]
 
 
+def steps(plan):
+    """Each step of a plan that has run, with the number of rows it put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return steps(plan.executedPlan())
+    if "QueryStage" in plan.nodeName():
+        return steps(plan.plan())
+    rows = plan.metrics().get("numOutputRows")
+    below = [step for i in range(plan.children().size()) for step in steps(plan.children().apply(i))]
+    return [(plan.nodeName(), rows.get().value() if rows.isDefined() else 0), *below]
+
+
+def test_bunched_trips_as_by_hand(spark, scratch):
+    rng = random.Random(2)
+    start = datetime(2024, 3, 4, 10)
+    spark.createDataFrame([(k, "9", way, k, f"stop {k}", 41.88, -87.63) for k, way in enumerate(["Northbound", "Southbound"])],
+                          schemas.STOPS).write.parquet(f"{scratch}/stops.parquet")
+    spark.createDataFrame([(t, t, str(t % 7), t % 2, start, start) for t in range(12)],
+                          schemas.STOP_CALLS).write.parquet(f"{scratch}/stop_calls.parquet")
+    # Two of them are exactly as far apart in time as counts, at one place.
+    seen = [(0, start, 41.9, -87.6), (2, start + timedelta(seconds=60), 41.9, -87.6)]
+    seen += [(rng.randrange(12), start + timedelta(seconds=rng.randrange(900)), 41.88 + rng.random() / 100, -87.63 + rng.random() / 100)
+             for _ in range(300)]
+    spark.createDataFrame([(i, t, str(t % 7), at, lat, lon) for i, (t, at, lat, lon) in enumerate(seen + seen[:20])],
+                          schemas.TRIP_POSITIONS).write.parquet(f"{scratch}/trip_positions.parquet")
+    want = {}
+    for a, b in itertools.product(seen, seen):
+        apart = metres(a[2:], b[2:])
+        if a[0] < b[0] and a[0] % 7 != b[0] % 7 and a[0] % 2 == b[0] % 2 and abs(a[1] - b[1]).seconds <= 60 and apart <= 200 \
+                and abs(a[1] - b[1]).days == 0:
+            want.setdefault((a[0], b[0]), []).append((min(a[1], b[1]), max(a[1], b[1]), apart))
+    found = places.bunched_trips(spark, scratch)
+    got = {(r.trip_a, r.trip_b): r for r in found.collect()}
+    assert got.keys() == want.keys() and len(want) > 10 and (0, 2) in want
+    for pair, met in want.items():
+        low, high, apart = zip(*met)
+        assert (got[pair].together_from, got[pair].together_to) == (min(low), max(high))
+        assert math.isclose(got[pair].closest_m, min(apart), abs_tol=1e-6)
+    # The positions' copies for neighbouring cells are never sent whole to every machine.
+    sent = [rows for name, rows in steps(found._jdf.queryExecution().executedPlan()) if name == "BroadcastExchange"]
+    assert max(sent, default=0) <= len(seen)
+
+
 def test_match_is_the_best_of_all_orders_of_legs():
     rng = np.random.default_rng(5)
     for _ in range(30):
