@@ -62,6 +62,15 @@ def steps(plan):
     return [(plan.nodeName(), rows.get().value() if rows.isDefined() else 0), *below]
 
 
+def test_positions_stay_one_row_among_many_places(spark):
+    points = spark.createDataFrame([(i, 41.88 + i / 1e5, -87.63) for i in range(50)], POINTS)
+    stops = spark.createDataFrame([(i, 41.88 + i / 1e5, -87.63) for i in range(40)], PLACES)
+    near = nearest_places(points, stops)
+    assert {r.id: r.place_id for r in near.collect()} == {i: min(i, 39) for i in range(50)}
+    joined = [rows for name, rows in steps(near._jdf.queryExecution().executedPlan()) if "Join" in name]
+    assert joined and max(joined) <= 50
+
+
 def test_bunched_trips_as_by_hand(spark, scratch):
     rng = random.Random(2)
     start = datetime(2024, 3, 4, 10)
